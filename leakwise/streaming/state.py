@@ -1,0 +1,94 @@
+"""Keyed streaming state: remember each run's current version and pass on only real changes.
+
+Both functions run under `groupBy("run_id").applyInPandasWithState(...)`. Spark keeps the state
+per run_id in its checkpointed state store, so a restarted query resumes with exactly the
+versions it had already seen. A record is a change only when its `recorded_at` is later than
+the stored one: exact repeats and late-arriving older versions pass nothing on, whatever order
+the files arrive in.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState
+
+VERSION_STATE = T.StructType([T.StructField("recorded_at", T.TimestampType())])
+
+MONTH_STATE = T.StructType(
+    [
+        T.StructField("recorded_at", T.TimestampType()),
+        T.StructField("month", T.StringType()),
+        T.StructField("leak", T.DoubleType()),
+        T.StructField("counted", T.BooleanType()),
+    ]
+)
+
+MONTH_DELTA = T.StructType(
+    [
+        T.StructField("month", T.StringType()),
+        T.StructField("runs", T.LongType()),
+        T.StructField("leakage", T.DoubleType()),
+    ]
+)
+
+
+def _latest(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame | None:
+    """The newest record of one run among the records of this micro-batch."""
+    frames = [p for p in pdfs if len(p)]
+    if not frames:
+        return None
+    pdf = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
+    return pdf.loc[[pdf["recorded_at"].idxmax()]]
+
+
+def _stored_time(state: GroupState):
+    return pd.Timestamp(state.get[0]) if state.exists else None
+
+
+def newer_versions(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Emit the run's newest record when it is later than the stored version, and store it."""
+    row = _latest(pdfs)
+    if row is None:
+        return
+    ts = pd.Timestamp(row["recorded_at"].iloc[0])
+    stored = _stored_time(state)
+    if stored is not None and ts <= stored:
+        return
+    state.update((ts.to_pydatetime(),))
+    yield row
+
+
+def month_deltas(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Emit (month, runs, leakage) changes that move a run's contribution to its new version.
+
+    Input rows carry recorded_at, month, total_leakage and is_valid. The old version's month loses
+    the run and its leakage; the new version's month gains them, when valid.
+    """
+    row = _latest(pdfs)
+    if row is None:
+        return
+    ts = pd.Timestamp(row["recorded_at"].iloc[0])
+    stored = _stored_time(state)
+    if stored is not None and ts <= stored:
+        return
+    out_month, out_runs, out_leak = [], [], []
+    if state.exists:
+        _, old_month, old_leak, counted = state.get
+        if counted:
+            out_month.append(old_month)
+            out_runs.append(-1)
+            out_leak.append(-(old_leak or 0.0))
+    valid = bool(row["is_valid"].iloc[0])
+    month = row["month"].iloc[0] if valid else None
+    leak = row["total_leakage"].iloc[0]
+    leak = None if pd.isna(leak) else float(leak)
+    if valid:
+        out_month.append(month)
+        out_runs.append(1)
+        out_leak.append(leak or 0.0)
+    state.update((ts.to_pydatetime(), month, leak, valid))
+    if out_month:
+        yield pd.DataFrame({"month": out_month, "runs": out_runs, "leakage": out_leak})
