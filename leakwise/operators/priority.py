@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leakwise.config import PRIORITY_LEVELS, PriorityConfig
+from leakwise.functions.columns import nan_to_null
 
 PAIR = ("machine_id", "product_id")
 _UNBOUNDED = Window.unboundedPreceding
@@ -96,7 +97,7 @@ def trend_stats(
         *PAIR,
         "run_id",
         F.unix_date("date").alias("day"),
-        F.col("total_leakage").alias("leak"),
+        nan_to_null(F.col("total_leakage")).alias("leak"),
     )
     per_day = base.groupBy(*PAIR, "day").agg(
         F.count("*").alias("n_all"),
