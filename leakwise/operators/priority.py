@@ -42,34 +42,50 @@ def _bit_levels(floor: Column, ceiling: Column) -> Column:
 
 
 def _id_bounds(runs: DataFrame, floor: Column | None, ceiling: Column | None):
-    if floor is None:
-        floor = runs.agg(F.min("run_id")).scalar()
-    if ceiling is None:
-        ceiling = runs.agg(F.max("run_id")).scalar()
+    if floor is None or ceiling is None:
+        bounds = runs.agg(F.struct(F.min("run_id").alias("lo"), F.max("run_id").alias("hi"))).scalar()
+        floor = bounds.getField("lo") if floor is None else floor
+        ceiling = bounds.getField("hi") if ceiling is None else ceiling
     return floor, ceiling
 
 
-def _bit_blocks(base: DataFrame, floor: Column, ceiling: Column) -> DataFrame:
+def _bit_blocks(base: DataFrame, floor: Column, ceiling: Column, count_nulls: bool) -> DataFrame:
     """Per (pair, bit, block, day): count of bit-clear runs and leakage of bit-set runs.
 
-    `base` has the pair, run_id, day and y. The aggregate is hash-based with a map-side partial
-    step, so the expansion by bit level is collapsed before it is shuffled.
+    `base` has the pair, run_id, day and leak. Null leakage counts as 0 and, when `count_nulls`
+    is set, still takes a position. The same aggregate carries each day's run count, non-null
+    count and leakage sum (read from bit level 0, where every run appears exactly once), so the
+    per-day statistics need no second pass over the runs. The aggregate is hash-based with a
+    map-side partial step, so the expansion by bit level collapses before it is shuffled.
     """
     rel = F.col("run_id") - floor
     exploded = base.select(
         *PAIR,
         "day",
-        "y",
+        "leak",
         rel.alias("_r"),
         F.explode(_bit_levels(floor, ceiling)).alias("bit"),
     )
     hi = F.expr("((_r >> bit) & 1) = 1")
+    counted = F.lit(True) if count_nulls else F.col("leak").isNotNull()
     return exploded.groupBy(*PAIR, "bit", F.expr("_r >> (bit + 1)").alias("block"), "day").agg(
-        F.count_if(~hi).alias("c0"),
-        F.sum(F.when(hi, F.col("y")).otherwise(F.lit(0.0))).alias("s1"),
+        F.count_if(~hi & counted).alias("c0"),
+        F.sum(F.when(hi, F.coalesce(F.col("leak"), F.lit(0.0))).otherwise(F.lit(0.0))).alias("s1"),
+        F.count("*").alias("n_all"),
+        F.count("leak").alias("n_day"),
+        F.coalesce(F.sum("leak"), F.lit(0.0)).alias("sy_day"),
     )
 
 
+def _day_totals(bit0: Column) -> list[Column]:
+    """Per-day run count, non-null count and leakage sum, taken from the bit-0 rows."""
+    return [
+        F.sum(F.when(bit0, F.col("n_all"))).alias("n_all"),
+        F.sum(F.when(bit0, F.col("n_day"))).alias("n_day"),
+        F.sum(F.when(bit0, F.col("sy_day"))).alias("sy_day"),
+    ]
+
+
 def _slope(t: Column, n: Column, sy: Column) -> Column:
     nd = n.cast("double")
     return (t - (nd - 1.0) / 2.0 * sy) / (nd * (nd * nd - 1.0) / 12.0)
@@ -99,27 +115,22 @@ def trend_stats(
         F.unix_date("date").alias("day"),
         nan_to_null(F.col("total_leakage")).alias("leak"),
     )
-    per_day = base.groupBy(*PAIR, "day").agg(
-        F.count("*").alias("n_all"),
-        F.count("leak").alias("n_day"),
-        F.coalesce(F.sum("leak"), F.lit(0.0)).alias("sy_day"),
-    )
     pair_w = Window.partitionBy(*PAIR)
+    bit0 = F.col("bit") == 0
 
     if mode == "lookahead":
-        blocks = _bit_blocks(base.select(*PAIR, "run_id", "day", F.coalesce("leak", F.lit(0.0)).alias("y")), floor, ceiling)
+        blocks = _bit_blocks(base, floor, ceiling, count_nulls=True)
         # Newest day first: running sums give the bit-clear count on or after each day and the
         # bit-set leakage strictly after it; their products add the pairs whose older run is on
         # this day.
         w = Window.partitionBy(*PAIR, "bit", "block").orderBy(F.desc("day"))
         c0_ge = F.sum("c0").over(w.rowsBetween(_UNBOUNDED, 0))
         s1_gt = F.coalesce(F.sum("s1").over(w.rowsBetween(_UNBOUNDED, -1)), F.lit(0.0))
-        d_t = (
+        stats = (
             blocks.withColumn("dt", F.col("s1") * c0_ge + F.col("c0") * s1_gt)
             .groupBy(*PAIR, "day")
-            .agg(F.sum("dt").alias("dt"))
+            .agg(F.sum("dt").alias("dt"), *_day_totals(bit0))
         )
-        stats = per_day.join(d_t, [*PAIR, "day"], "left")
         # Cutoff day - 90 onward: in ascending -day order that is everything up to -day + 90.
         win = Window.partitionBy(*PAIR).orderBy(F.col("_neg")).rangeBetween(_UNBOUNDED, days)
         stats = stats.withColumn("_neg", -F.col("day")).select(
@@ -128,21 +139,20 @@ def trend_stats(
             F.sum("n_all").over(win).alias("trend_n"),
             F.sum(F.col("n_all") - F.col("n_day")).over(win).alias("_nulls"),
             F.sum("sy_day").over(win).alias("_sy"),
-            F.sum(F.coalesce("dt", F.lit(0.0))).over(win).alias("_t"),
+            F.sum("dt").over(win).alias("_t"),
             F.sum("n_all").over(pair_w).alias("pair_runs"),
         )
         ok = (F.col("trend_n") >= cfg.trend_min_rows) & (F.col("_nulls") == 0)
         slope = F.when(ok, _slope(F.col("_t"), F.col("trend_n"), F.col("_sy")))
         return stats.select(*PAIR, "day", "trend_n", slope.alias("trend_slope"), "pair_runs")
 
-    # Trailing: runs with null leakage are left out; same-day runs are ordered by run_id.
-    present = base.where(F.col("leak").isNotNull())
-    blocks = _bit_blocks(present.select(*PAIR, "run_id", "day", F.col("leak").alias("y")), floor, ceiling)
-    within = (
-        blocks.groupBy(*PAIR, "day")
-        .agg(F.sum(F.col("c0") * F.col("s1")).alias("w_day"))
+    # Trailing: runs with null leakage are left out; same-day runs are ordered by run_id, and
+    # the same-day part of sum(x * y) is sum over blocks of c0 x s1.
+    stats = (
+        _bit_blocks(base, floor, ceiling, count_nulls=False)
+        .groupBy(*PAIR, "day")
+        .agg(F.sum(F.col("c0") * F.col("s1")).alias("w_day"), *_day_totals(bit0))
     )
-    stats = per_day.join(within, [*PAIR, "day"], "left")
     asc = Window.partitionBy(*PAIR).orderBy("day")
     stats = stats.withColumn(
         "_before", F.coalesce(F.sum("n_day").over(asc.rowsBetween(_UNBOUNDED, -1)), F.lit(0))
@@ -150,11 +160,7 @@ def trend_stats(
     win = asc.rangeBetween(-days, 0)
     n = F.sum("n_day").over(win)
     sy = F.sum("sy_day").over(win)
-    sxy = (
-        F.sum("_a").over(win)
-        - F.min("_before").over(win) * sy
-        + F.sum(F.coalesce("w_day", F.lit(0.0))).over(win)
-    )
+    sxy = F.sum("_a").over(win) - F.min("_before").over(win) * sy + F.sum("w_day").over(win)
     stats = stats.select(
         *PAIR,
         "day",

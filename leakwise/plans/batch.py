@@ -25,6 +25,7 @@ from leakwise.operators import cascade as cascade_ops
 from leakwise.operators import reports, scenarios, topk
 from leakwise.operators.leakage import with_leakage
 from leakwise.operators.priority import with_priority
+from leakwise.plans.common import id_bounds
 from leakwise.plans.runs import publish_clean
 from leakwise.session import work_dir
 from leakwise.sources.files import read_by_month, write_csv
@@ -51,8 +52,7 @@ def run_batch(spark: SparkSession, data_dir: str, out_dir: str, cfg: JobConfig =
     clean = read_by_month(spark, clean_path, schema.PRODUCTION_RUNS)
 
     leak = with_leakage(clean, cfg.rates)
-    floor = raw.agg(F.min("run_id")).scalar()
-    ceiling = raw.agg(F.max("run_id")).scalar()
+    floor, ceiling = id_bounds(raw)
     scored = with_priority(leak, cfg.priority, floor, ceiling).withColumn(
         "indirect_loss", cascade_ops.indirect_loss(cfg.cascade_rules)
     ).withColumn("total_cascade_loss", F.col("total_leakage") + F.col("indirect_loss"))

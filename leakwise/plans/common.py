@@ -29,8 +29,12 @@ def dimension(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def id_bounds(raw: DataFrame) -> tuple[Column, Column]:
-    """Scalar subqueries bounding run_id, read from the raw log (a single-column scan)."""
-    return raw.agg(F.min("run_id")).scalar(), raw.agg(F.max("run_id")).scalar()
+    """Bounds of run_id, read from the raw log: one scalar subquery over a single column.
+
+    Both bounds come from the same subquery, which Spark evaluates once.
+    """
+    bounds = raw.agg(F.struct(F.min("run_id").alias("lo"), F.max("run_id").alias("hi"))).scalar()
+    return bounds.getField("lo"), bounds.getField("hi")
 
 
 def clean(spark: SparkSession, data_dir: str) -> DataFrame:
