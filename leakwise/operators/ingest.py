@@ -19,7 +19,7 @@ from leakwise.config import DEPARTMENTS, DOWNTIME_REASONS, SHIFTS
 from leakwise.functions.columns import canonical_label, nan_to_null
 from leakwise.schema import DOUBLE_COLUMNS, RUN_COLUMNS
 
-# Validation rules in reporting order, as (rule name, column expression that is true when broken).
+# Names of the validation rules, in reporting order; `rule_checks` gives each rule's test.
 # A null value breaks only the rules that mention null.
 RULE_NAMES = (
     "missing_date",
@@ -96,8 +96,17 @@ def clean_runs(runs: DataFrame) -> DataFrame:
     return current_normalized(runs).where(is_valid()).select(*RUN_COLUMNS)
 
 
+def broken_rules(current: DataFrame) -> DataFrame:
+    """(run_id, recorded_at, rule) for every rule a normalised current version breaks."""
+    rules = F.array_compact(F.array(*[F.when(b, F.lit(name)) for name, b in rule_checks()]))
+    return current.select("run_id", "recorded_at", F.explode(rules).alias("rule"))
+
+
 def quarantine(runs: DataFrame) -> DataFrame:
     """One row per current version and broken rule: run_id, recorded_at, rule."""
-    cur = current_normalized(runs)
-    rules = F.array_compact(F.array(*[F.when(b, F.lit(name)) for name, b in rule_checks()]))
-    return cur.select("run_id", "recorded_at", F.explode(rules).alias("rule"))
+    return broken_rules(current_normalized(runs))
+
+
+def flagged_current(runs: DataFrame) -> DataFrame:
+    """Normalised current versions with an `is_valid` flag, for writing both outputs at once."""
+    return current_normalized(runs).withColumn("is_valid", is_valid())

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leakwise import schema
 from leakwise.operators import cascade as cascade_ops
-from leakwise.operators.ingest import clean_runs, quarantine
+from leakwise.operators.ingest import broken_rules, clean_runs, flagged_current
 from leakwise.operators.leakage import ENRICHED_COLUMNS, with_leakage
 from leakwise.operators.priority import SCORE_COLUMNS, filter_priority, with_trend
 from leakwise.plans.common import DEFAULT, cascade, id_bounds, leak, raw_runs, scored
@@ -21,8 +22,14 @@ def publish_clean(raw: DataFrame, out_dir: str) -> tuple[str, str]:
     Both are overwritten, so a rerun or a restart after a failure leaves the same tables.
     """
     clean_path, quarantine_path = f"{out_dir}/clean_runs", f"{out_dir}/quarantine"
-    write_by_month(clean_runs(raw), clean_path)
-    quarantine(raw).write.mode("overwrite").parquet(quarantine_path)
+    # One pass finds current versions; both outputs are written from the persisted result, which
+    # Spark recomputes from the log if an executor holding part of it is lost.
+    current = flagged_current(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_by_month(current.where(F.col("is_valid")).select(*schema.RUN_COLUMNS), clean_path)
+        broken_rules(current.where(~F.col("is_valid"))).write.mode("overwrite").parquet(quarantine_path)
+    finally:
+        current.unpersist()
     return clean_path, quarantine_path
 
 

@@ -25,3 +25,10 @@ def read_production_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_dimension(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of dim_machine, dim_product, dim_supplier, dim_operator."""
     return read_table(spark, table_path(data_dir, name), name)
+
+
+def read_production_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The run log from delimited text with a header row (as written by the export)."""
+    from leakwise.sources.files import read_csv
+
+    return read_csv(spark, path, schema.PRODUCTION_RUNS)
