@@ -6,8 +6,10 @@ Every job has the same shape:
    land; `maxFilesPerTrigger` bounds a micro-batch).
 2. Normalise labels, flag validity and compute leakage or cascade columns: narrow projections
    that stay in the JVM.
-3. `groupBy("run_id").applyInPandasWithState(...)` keeps each run's current version in the
-   checkpointed state store and passes on only changes (`leakwise.streaming.state`).
+3. A keyed streaming state on run_id keeps each run's current version in the checkpointed state
+   store: a JVM streaming aggregation (`max_by` on recorded_at, update mode) for the run table
+   and cascade rows, and `applyInPandasWithState` for monthly totals, which need each run's
+   previous contribution to move it (`leakwise.streaming.state`).
 4. `foreachBatch` writes each micro-batch's changes to `changes/batch=<id>`, overwriting that
    folder. A batch replayed after a crash rewrites the same folder, and the checkpoint records
    which batches are done, so a restart neither loses nor duplicates a change.
@@ -31,7 +33,7 @@ from leakwise.operators.ingest import is_valid, normalize, rule_checks
 from leakwise.operators.leakage import with_leakage
 from leakwise.schema import RUN_COLUMNS
 from leakwise.streaming import state as _state
-from leakwise.streaming.state import MONTH_DELTA, MONTH_STATE, VERSION_STATE, month_deltas, newer_versions
+from leakwise.streaming.state import MONTH_DELTA, MONTH_STATE, month_deltas
 
 # The state functions travel to the Python workers by value, so executors need no installed copy
 # of this package.
@@ -64,33 +66,36 @@ def _batch_writer(path: str):
     return write
 
 
-def _start(changes: DataFrame, out_dir: str, name: str, available_now: bool) -> StreamingQuery:
+def _start(
+    changes: DataFrame, out_dir: str, name: str, available_now: bool, mode: str = "append"
+) -> StreamingQuery:
     writer = (
         changes.writeStream.queryName(f"{name}_{abs(hash(out_dir)) % 10**8}")
         .foreachBatch(_batch_writer(f"{out_dir}/changes"))
         .option("checkpointLocation", f"{out_dir}/checkpoint")
-        .outputMode("append")
+        .outputMode(mode)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
-def _versions(flagged: DataFrame, out_schema: T.StructType) -> DataFrame:
-    return flagged.groupBy("run_id").applyInPandasWithState(
-        newer_versions,
-        outputStructType=out_schema,
-        stateStructType=VERSION_STATE,
-        outputMode="append",
-        timeoutConf="NoTimeout",
-    )
+def _versions(flagged: DataFrame) -> DataFrame:
+    """Per run touched by a micro-batch, its current version so far (latest recorded_at).
+
+    A streaming aggregation in update mode: the state store keeps one row per run and the
+    aggregate runs in the JVM. Records equal in run_id and recorded_at are identical, so ties
+    cannot change the chosen row.
+    """
+    cols = [c for c in flagged.columns if c != "run_id"]
+    latest = F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("recorded_at"))
+    return flagged.groupBy("run_id").agg(latest.alias("_v")).select("run_id", *[F.col(f"_v.{c}") for c in cols])
 
 
 def start_run_ingest(
     stream: DataFrame, out_dir: str, available_now: bool = True
 ) -> StreamingQuery:
     """Keep the current-runs table under `out_dir` up to date from a run-log stream."""
-    flagged = _flagged(stream)
-    return _start(_versions(flagged, _with_valid(schema.PRODUCTION_RUNS)), out_dir, "run_ingest", available_now)
+    return _start(_versions(_flagged(stream)), out_dir, "run_ingest", available_now, "update")
 
 
 CASCADE_STREAM = T.StructType(
@@ -120,7 +125,7 @@ def start_cascade_impacts(
         "downtime_reason",
         "is_valid",
     )
-    return _start(_versions(rows, CASCADE_STREAM), out_dir, "cascade_impacts", available_now)
+    return _start(_versions(rows), out_dir, "cascade_impacts", available_now, "update")
 
 
 def start_monthly_leakage(

@@ -1,6 +1,6 @@
-"""Keyed streaming state: remember each run's current version and pass on only real changes.
+"""Keyed streaming state for monthly totals: move each run's contribution to its new version.
 
-Both functions run under `groupBy("run_id").applyInPandasWithState(...)`. Spark keeps the state
+`month_deltas` runs under `groupBy("run_id").applyInPandasWithState(...)`. Spark keeps the state
 per run_id in its checkpointed state store, so a restarted query resumes with exactly the
 versions it had already seen. A record is a change only when its `recorded_at` is later than
 the stored one: exact repeats and late-arriving older versions pass nothing on, whatever order
@@ -15,8 +15,6 @@ import pandas as pd
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState
 
-VERSION_STATE = T.StructType([T.StructField("recorded_at", T.TimestampType())])
-
 MONTH_STATE = T.StructType(
     [
         T.StructField("recorded_at", T.TimestampType()),
@@ -48,19 +46,6 @@ def _stored_time(state: GroupState):
     return pd.Timestamp(state.get[0]) if state.exists else None
 
 
-def newer_versions(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the run's newest record when it is later than the stored version, and store it."""
-    row = _latest(pdfs)
-    if row is None:
-        return
-    ts = pd.Timestamp(row["recorded_at"].iloc[0])
-    stored = _stored_time(state)
-    if stored is not None and ts <= stored:
-        return
-    state.update((ts.to_pydatetime(),))
-    yield row
-
-
 def month_deltas(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Emit (month, runs, leakage) changes that move a run's contribution to its new version.
 
