@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from leakwise.config import DEFAULT_CASCADE_RULES, CascadeRule
 from leakwise.functions.columns import sum0
 from leakwise.functions.ranking import average_rank, position
+from leakwise.session import checkpoint_root
 
 CASCADE_COLUMNS = (
     "run_id",
@@ -70,7 +71,7 @@ def aggregate_cascade(cascade: DataFrame) -> DataFrame:
         sum0("indirect_loss").alias("indirect_loss"),
         sum0("total_cascade_loss").alias("total_cascade_loss"),
     )
-    return average_rank(per_machine, "total_cascade_loss", "cascade_rank")
+    return average_rank(checkpointed(per_machine), "total_cascade_loss", "cascade_rank")
 
 
 def top_cascade_machines(by_machine: DataFrame, n: int = 5) -> DataFrame:
@@ -81,7 +82,7 @@ def top_cascade_machines(by_machine: DataFrame, n: int = 5) -> DataFrame:
 def cascade_machines(cascade: DataFrame) -> DataFrame:
     """Distinct machines with their first run and 1-based position in order of first run."""
     firsts = cascade.groupBy("machine_id").agg(F.min("run_id").alias("first_run_id"))
-    return position(firsts, "first_run_id", "position")
+    return position(checkpointed(firsts), "first_run_id", "position")
 
 
 def first_machine(cascade: DataFrame) -> Column:
@@ -122,6 +123,16 @@ def cascade_detail(cascade: DataFrame, machine_id: int | Column) -> DataFrame:
     )
 
 
+def checkpointed(per_key: DataFrame) -> DataFrame:
+    """A per-key aggregate written to the session's checkpoint folder, lineage cut.
+
+    Ranking reads its input several times (quantile bounds, bucket totals, the rows); reading
+    the small written aggregate avoids recomputing the whole plan below it each time.
+    """
+    checkpoint_root(per_key.sparkSession)
+    return per_key.checkpoint(eager=True)
+
+
 def cascade_rank_change(by_machine: DataFrame) -> DataFrame:
     """How indirect loss moves each machine: ratio to direct loss and the change in rank."""
     df = average_rank(by_machine, "direct_loss", "direct_rank")

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leakwise.functions.columns import safe_ratio, sum0, sum0_long
 from leakwise.operators import diagnostics, measures, reports, scenarios, sql_reports, topk
+from leakwise.operators.cascade import indirect_loss
 from leakwise.operators.dimensions import current_machines as _current_machines
 from leakwise.operators.dimensions import register_star
 from leakwise.operators.dimensions import runs_star_view as _runs_star_view
@@ -116,8 +118,6 @@ def quarterly_leakage_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def machine_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per machine: utilisation, downtime, maintenance, lost output, leakage, cascade."""
-    from leakwise.functions.columns import safe_ratio, sum0, sum0_long
-
     runs = compute_cascade_with_leak(spark, data_dir)
     return runs.groupBy("machine_id").agg(
         F.count("*").alias("runs"),
@@ -132,8 +132,6 @@ def machine_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compute_cascade_with_leak(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched runs with the cascade columns added in the same projection."""
-    from leakwise.operators.cascade import indirect_loss
-
     df = leak(spark, data_dir)
     return df.withColumn("indirect_loss", indirect_loss(DEFAULT.cascade_rules)).withColumn(
         "total_cascade_loss", F.col("total_leakage") + F.col("indirect_loss")
@@ -239,8 +237,7 @@ def leakage_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _measure_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    from leakwise.operators.cascade import indirect_loss
-
+    """Scored runs with their cascade loss, the table the BI measures slice."""
     df = scored(spark, data_dir)
     return df.withColumn(
         "total_cascade_loss", F.col("total_leakage") + indirect_loss(DEFAULT.cascade_rules)
