@@ -84,3 +84,34 @@ def test_no_python_or_cartesian_product_in_reports(spark, small_dir, job):
     text = plan_text(job(spark, small_dir))
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "PythonUDF", "ArrowEvalPython"):
         assert bad not in text
+
+
+def test_cascade_rows_are_one_narrow_projection(spark, small_dir):
+    from leakwise.operators.cascade import compute_cascade
+
+    text = plan_text(compute_cascade(with_leakage(read_production_runs(spark, small_dir))))
+    assert "Exchange" not in text
+
+
+def test_exported_log_reads_back_as_the_log(spark, small_dir):
+    from leakwise.sources.tables import read_production_csv
+
+    clean = clean_runs(read_production_runs(spark, small_dir))
+    out = tempfile.mkdtemp(prefix="export-")
+    write_csv(clean, out)
+    back = read_production_csv(spark, out)
+    assert back.exceptAll(clean).count() == 0 and clean.exceptAll(back).count() == 0
+
+
+def test_downtime_threshold_lies_in_the_allowed_band(spark, test_data_dir):
+    d = os.path.join(test_data_dir, "sf0.01")
+    out = reports.downtime_outliers(spark, d)
+    runs_ = clean_runs(read_production_runs(spark, d)).select("downtime_hrs").where(F.col("downtime_hrs").isNotNull())
+    values = sorted(r.downtime_hrs for r in runs_.collect())
+    n = len(values)
+    lo, hi = values[int(0.979 * (n - 1))], values[min(n - 1, int(0.981 * (n - 1)) + 1)]
+    rows = out.collect()
+    thresholds = {r.threshold for r in rows}
+    assert len(thresholds) == 1 and lo <= thresholds.pop() <= hi
+    assert out.count() == clean_runs(read_production_runs(spark, d)).count()
+    assert all(r.is_outlier == (r.downtime_hrs is not None and r.downtime_hrs > r.threshold) for r in rows)
