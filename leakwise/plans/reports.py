@@ -12,6 +12,7 @@ from leakwise.operators.dimensions import current_machines as _current_machines
 from leakwise.operators.dimensions import register_star
 from leakwise.operators.dimensions import runs_star_view as _runs_star_view
 from leakwise.plans.common import DEFAULT, clean, dimension, leak, raw_runs, scored
+from leakwise.session import work_dir
 
 # Dashboard reports -----------------------------------------------------------------------------
 
@@ -281,8 +282,14 @@ def current_machines(spark: SparkSession, data_dir: str) -> DataFrame:
     return _current_machines(dimension(spark, data_dir, "dim_machine"))
 
 
-def runs_star_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The star view; runs and the three dimensions are also registered as SQL views."""
+def runs_star_view(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The star view; runs and the three dimensions are also registered as SQL views.
+
+    Unmatched keys are written to `out_dir/orphan_keys` before the views are registered, so the
+    report on what the view cannot resolve always exists beside it.
+    """
+    out_dir = out_dir or work_dir(spark, "runs_star_view")
+    orphan_keys(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/orphan_keys")
     runs = clean(spark, data_dir)
     dims = {n: dimension(spark, data_dir, n) for n in ("dim_machine", "dim_product", "dim_supplier")}
     register_star({"production_runs_clean": runs, **dims})
