@@ -8,7 +8,7 @@ empty sum is 0.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leakwise.config import PRIORITY_LEVELS, Savings
@@ -88,6 +88,21 @@ def _sum_by(df: DataFrame, key: str, col: str, out: str | None = None) -> DataFr
     return df.groupBy(key).agg(sum0(col).alias(out or col))
 
 
+def shift_department_matrix(leak: DataFrame) -> DataFrame:
+    """Per shift and department: runs, summed leakage and the cell's share of all leakage.
+
+    The share's window has no partition key, but it runs over at most one row per label pair
+    (three shifts by four departments).
+    """
+    cells = leak.groupBy("shift", "department").agg(
+        F.count("*").alias("runs"), sum0("total_leakage").alias("total_leakage")
+    )
+    total = F.sum("total_leakage").over(Window.partitionBy())
+    return cells.withColumn(
+        "share", F.try_divide(F.col("total_leakage"), F.when(total != 0, total))
+    )
+
+
 def monthly_leakage(leak: DataFrame) -> DataFrame:
     return _sum_by(leak, "month", "total_leakage")
 

@@ -33,6 +33,10 @@ def category_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.category_share(leak(spark, data_dir))
 
 
+def shift_department_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.shift_department_matrix(leak(spark, data_dir))
+
+
 def monthly_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.monthly_leakage(leak(spark, data_dir))
 
