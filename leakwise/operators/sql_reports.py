@@ -92,6 +92,36 @@ def supplier_material_variance(runs: DataFrame, dim_supplier: DataFrame) -> Data
     )
 
 
+def supplier_scorecard(runs: DataFrame, dim_supplier: DataFrame) -> DataFrame:
+    """Per supplier name as stored: runs, waste, rejects, rework cost, rejection rate, rating.
+
+    Runs are aggregated per supplier id before the join, so the join sees one row per id. The
+    rating is the mean over the name's ids that have runs. Largest rework cost first.
+    """
+    per_id = runs.groupBy("supplier_id").agg(
+        F.count("*").alias("runs"),
+        F.sum("material_waste").alias("_w"),
+        F.sum("rejected_units").alias("_r"),
+        F.sum("rework_cost").alias("_rc"),
+        F.sum("rejection_rate").alias("_rs"),
+        F.count("rejection_rate").alias("_rn"),
+    )
+    dims = dim_supplier.select("supplier_id", "supplier_name", "supplier_rating")
+    joined = join_dimension(per_id, dims, "supplier_id", "inner")
+    return (
+        joined.groupBy("supplier_name")
+        .agg(
+            F.sum("runs").alias("runs"),
+            F.coalesce(F.sum("_w"), F.lit(0.0)).alias("material_waste"),
+            F.coalesce(F.sum("_r"), F.lit(0).cast("bigint")).alias("rejected_units"),
+            F.coalesce(F.sum("_rc"), F.lit(0.0)).alias("rework_cost"),
+            F.try_divide(F.sum("_rs"), F.sum("_rn").cast("double")).alias("rejection_rate"),
+            F.avg("supplier_rating").alias("supplier_rating"),
+        )
+        .orderBy(F.desc("rework_cost"), F.asc("supplier_name"))
+    )
+
+
 def shift_performance(runs: DataFrame) -> DataFrame:
     """Per shift: mean actual/planned ratio (true division), overtime, rejection and downtime."""
     c = F.col

@@ -214,6 +214,10 @@ def supplier_material_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     return sql_reports.supplier_material_variance(clean(spark, data_dir), dimension(spark, data_dir, "dim_supplier"))
 
 
+def supplier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sql_reports.supplier_scorecard(clean(spark, data_dir), dimension(spark, data_dir, "dim_supplier"))
+
+
 def shift_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return sql_reports.shift_performance(clean(spark, data_dir))
 
