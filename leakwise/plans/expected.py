@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs, written for DuckDB over the raw tables.
+"""Expected results of the jobs, stated as DuckDB SQL over the raw tables.
 
 Each `sql/<query>.sql` file states what one job returns, independently of the Spark code. It
 may read the shared steps `runs` (current valid runs), `checked` (current versions with one flag
@@ -35,6 +35,6 @@ def query_names() -> list[str]:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem not in SHARED_STEPS)
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     """Full DuckDB SQL per query name."""
     return {name: compose((SQL_DIR / f"{name}.sql").read_text()) for name in query_names()}
