@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leakwise.llm import packing, sentencepiece_codec
 from leakwise.llm.line_quality import judge_documents
 from leakwise.llm.passage_dedup import drop_repeated_passages
 
@@ -28,3 +31,18 @@ def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_repeated_passages(docs).select(
         "doc_id", (kept + F.col("n_removed")).alias("n_words"), "n_removed", F.sha2(words, 256).alias("kept_sha256")
     )
+
+
+def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each tokenized document lies in training sequences of 1024 ids."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = packing.token_pieces(read_documents(spark, data_dir), tokenizer)
+    pieces = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    return packing.pack(pieces).select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its SentencePiece ids, and the digest of the text decoded from them."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    decoded = sentencepiece_codec.decode(sentencepiece_codec.encode(read_documents(spark, data_dir), model), model)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_ids"), "ids", F.sha2("text", 256).alias("decoded_sha256"))
