@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leakwise.llm import language_id as languages
 from leakwise.llm import packing, sentencepiece_codec
 from leakwise.llm.line_quality import judge_documents
 from leakwise.llm.passage_dedup import drop_repeated_passages
@@ -46,3 +47,13 @@ def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     decoded = sentencepiece_codec.decode(sentencepiece_codec.encode(read_documents(spark, data_dir), model), model)
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_ids"), "ids", F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, learned from two thirds of them; the others are held out."""
+    docs = read_documents(spark, data_dir)
+    held_out = F.coalesce(languages.fold_of(F.col("doc_id"), 3) == 1, F.lit(False))
+    model = languages.train(docs.where(~held_out))
+    return languages.predict(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score"
+    )
