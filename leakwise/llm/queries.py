@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from leakwise.llm import language_id as languages
 from leakwise.llm import packing, sentencepiece_codec
+from leakwise.llm.language_model import score_documents
 from leakwise.llm.line_quality import judge_documents
 from leakwise.llm.passage_dedup import drop_repeated_passages
 
@@ -57,3 +58,12 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return languages.predict(docs.select("doc_id", "text"), model).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score"
     )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of each document under a neural model learned from six sevenths of them."""
+    docs = read_documents(spark, data_dir)
+    held_out = F.coalesce(languages.fold_of(F.col("doc_id"), 7) == 2, F.lit(False))
+    scores = score_documents(docs, docs.where(~held_out & F.col("doc_id").isNotNull()))
+    columns = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
+    return scores.select("doc_id", held_out.alias("held_out"), *columns)
