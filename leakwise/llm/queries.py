@@ -11,6 +11,7 @@ from leakwise.llm import language_id as languages
 from leakwise.llm import packing, sentencepiece_codec
 from leakwise.llm.language_model import score_documents
 from leakwise.llm.line_quality import judge_documents
+from leakwise.llm.near_duplicates import near_duplicate_classes
 from leakwise.llm.passage_dedup import drop_repeated_passages
 
 WORD_GAP = "[\\x20\\x09-\\x0D]+"
@@ -67,3 +68,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = score_documents(docs, docs.where(~held_out & F.col("doc_id").isNotNull()))
     columns = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
     return scores.select("doc_id", held_out.alias("held_out"), *columns)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate class of each document: five-word shingles, similarity 0.8 or more."""
+    return near_duplicate_classes(read_documents(spark, data_dir))
