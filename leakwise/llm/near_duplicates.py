@@ -1,11 +1,11 @@
 """Groups of documents that are copies of one another or nearly so.
 
 Exact copies are grouped by a digest first and go on as one text. Texts whose dart signatures agree
-in a whole band meet in a bucket. Each bucket compares its members with one leader, never all pairs,
+in a whole band meet in a bucket. Each bucket compares its members with a leader, never all pairs,
 and a link needs an exact weighted Jaccard similarity of the shingles. Linked texts become one class.
-The next pass picks other leaders in those buckets that still hold more than one class, and the
-search ends with the first pass that finds no link. So a large group costs as many comparisons as it
-has members, and a text that a leader misses is met again by others.
+A second pass takes the buckets that still hold more than one class and compares their members with
+several other leaders. So a large group costs a few comparisons per member, and a text that one
+leader misses is met again by others, in this bucket and in those of the other bands.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ from leakwise.session import checkpoint_root
 
 #: 25 bands of 5 coordinates find a pair of similarity 0.8 with a probability above 0.9999.
 BANDS, BAND_ROWS = 25, 5
+#: Leaders per bucket in each pass.
+LEADERS = (1, 3)
 
 
 def _lists(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
@@ -60,6 +62,25 @@ def _cells(docs: DataFrame, n: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(list_cells, "doc_id long, cells array<int>")
 
 
+def _linked_pairs(members: DataFrame, classes: DataFrame | None, cells: DataFrame, leaders: int, similarity: float) -> DataFrame:
+    """Pairs (a, b) of similar texts among the members of each bucket and its leaders of another class."""
+    known = members.withColumn("class", F.col("doc_id"))
+    if classes is not None:
+        known = members.join(classes, members.doc_id == classes.node, "left")
+        known = known.select("doc_id", "band", F.coalesce("component", "doc_id").alias("class"))
+    # The orders are the same in every band, so the members of a large group mostly share leaders.
+    first = [F.min(F.struct(F.xxhash64("doc_id", F.lit(leaders + i)), "doc_id", "class")) for i in range(leaders)]
+    chosen = known.groupBy("band").agg(F.array(*first).alias("leaders"), F.min("class").alias("low"), F.max("class").alias("high"))
+    pairs = known.join(chosen.where("low < high").select("band", "leaders"), "band")
+    pairs = pairs.select("doc_id", "class", F.explode("leaders").alias("leader")).where("class != leader.class")
+    pairs = pairs.select("doc_id", F.col("leader.doc_id").alias("leader")).distinct()
+    others = cells.select(F.col("doc_id").alias("leader"), F.col("cells").alias("others"))
+    common = F.size(F.array_intersect("cells", "others"))
+    both = pairs.join(cells, "doc_id").join(others, "leader")
+    both = both.where(common >= similarity * (F.size("cells") + F.size("others") - common))
+    return both.select(F.col("doc_id").alias("a"), F.col("leader").alias("b"))
+
+
 def near_duplicate_classes(docs: DataFrame, n: int = 5, similarity: float = 0.8) -> DataFrame:
     """doc_id and class_id, the smallest doc_id of its group, for each row of `docs` (doc_id, text).
 
@@ -78,38 +99,15 @@ def near_duplicate_classes(docs: DataFrame, n: int = 5, similarity: float = 0.8)
     members = buckets.join(shared.select("band"), "band").checkpoint()
     cells = _cells(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), n).checkpoint()
 
-    classes, links, turn = None, None, 0
-    while True:
-        known = members.withColumn("class", F.col("doc_id"))
-        if classes is not None:
-            known = members.join(classes, members.doc_id == classes.node, "left")
-            known = known.select("doc_id", "band", F.coalesce("component", "doc_id").alias("class"))
-        leaders = (
-            known.groupBy("band")
-            .agg(
-                F.min(F.struct(F.xxhash64("doc_id", F.lit(turn)).alias("order"), "doc_id", "class")).alias("leader"),
-                F.min("class").alias("low"),
-                F.max("class").alias("high"),
-            )
-            .where("low < high")
-            .select("band", F.col("leader.doc_id").alias("leader"), F.col("leader.class").alias("leader_class"))
-        )
-        pairs = known.join(leaders, "band").where(F.col("class") != F.col("leader_class"))
-        pairs = pairs.select("doc_id", "leader").distinct()
-        both = pairs.join(cells, "doc_id").join(cells.select(F.col("doc_id").alias("leader"), F.col("cells").alias("others")), "leader")
-        common = F.size(F.array_intersect("cells", "others"))
-        found = both.where(common >= similarity * (F.size("cells") + F.size("others") - common))
-        found = found.select(F.col("doc_id").alias("a"), F.col("leader").alias("b")).checkpoint()
-        if found.isEmpty():
-            break
-        links, turn = found if links is None else links.union(found), turn + 1
+    links, classes = None, None
+    for leaders in LEADERS:
+        found = _linked_pairs(members, classes, cells, leaders, similarity).checkpoint()
+        links = found if links is None else links.union(found)
         classes = connected_components(links)
 
     result = signed.select("doc_id", "copy", F.size("bands").alias("filled")).join(firsts, "copy", "left")
     first = F.when(F.col("filled") > 0, F.col("first")).otherwise(F.col("doc_id"))
     result = result.select("doc_id", F.when(F.col("doc_id").isNotNull(), first).alias("first"))
-    if classes is None:
-        return result.withColumnRenamed("first", "class_id")
     result = result.join(classes, result["first"] == classes.node, "left")
     return result.select("doc_id", F.coalesce("component", "first").alias("class_id"))
 
