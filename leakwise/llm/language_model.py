@@ -32,6 +32,8 @@ FREQUENT, ENDINGS = 223, 160
 CLASSES = 1 + FREQUENT + ENDINGS
 CONTEXT, WIDTH = 5, 24
 NOISE, STEP_TOKENS = 64, 2048
+#: Tokens per matrix product in scoring, few enough for the processor's cache.
+SCORED_TOKENS = 512
 ROUNDS = 3
 #: Words whose counts every task holds; the counts of rarer ones are joined.
 SHARED_WORDS = 1 << 17
@@ -157,8 +159,11 @@ def nce_steps(weights: Weights, classes: np.ndarray, before: np.ndarray, frequen
     offset = np.log(NOISE * frequency).astype(np.float32)
     edges = np.cumsum(frequency)[:-1]
 
-    def add(shape: np.ndarray, rows: np.ndarray, values: np.ndarray) -> np.ndarray:
-        return np.stack([np.bincount(rows, column, len(shape)) for column in values.T], 1).astype(np.float32)
+    column = np.arange(WIDTH)
+
+    def add(rows: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """The sum of the values of each class."""
+        return np.bincount((rows[:, None] * WIDTH + column).ravel(), values.ravel(), CLASSES * WIDTH).reshape(CLASSES, WIDTH)
 
     for at in range(0, len(classes), STEP_TOKENS):
         true, past = classes[at : at + STEP_TOKENS], before[:, at : at + STEP_TOKENS]
@@ -168,10 +173,10 @@ def nce_steps(weights: Weights, classes: np.ndarray, before: np.ndarray, frequen
         up = 1 / (1 + np.exp(np.clip((guess * weights.target[true]).sum(1) + weights.bias[true] - offset[true], -30, 30)))
         down = -1 / (1 + np.exp(-np.clip(guess @ weights.target[noise].T + weights.bias[noise] - offset[noise], -30, 30)))
         pull = up[:, None] * weights.target[true] + down @ weights.target[noise]
-        target = add(weights.target, true, up[:, None] * guess)
+        target = add(true, up[:, None] * guess)
         np.add.at(target, noise, down.T @ guess)
         bias = np.bincount(true, up, CLASSES) + np.bincount(noise, down.sum(0), CLASSES)
-        context = sum(add(weights.context, past[i], pull * weights.place[i]) for i in range(CONTEXT))
+        context = add(past.ravel(), (pull * weights.place[:, None]).reshape(-1, WIDTH))
         place = np.einsum("inw,nw->iw", vectors, pull)
         for value, gradient, seen in zip(weights.arrays(), (context, place, target, bias), memory):
             gradient = (gradient / len(true)).astype(np.float32)
@@ -221,12 +226,23 @@ def class_log_probabilities(weights: Weights, classes: np.ndarray, before: np.nd
     """log10 P(class | context) of each token, normalised over all classes."""
     found = np.empty(len(classes))
     scaled = [weights.context * place for place in weights.place]
-    for at in range(0, len(classes), STEP_TOKENS):
-        part = slice(at, at + STEP_TOKENS)
-        guess = sum(vectors[past] for vectors, past in zip(scaled, before[:, part]))
-        scores = guess @ weights.target.T + weights.bias
-        scores -= scores.max(1, keepdims=True)
-        found[part] = scores[np.arange(len(scores)), classes[part]] - np.log(np.exp(scores).sum(1))
+    # The bias is one more column of the product. No score is above `top`, so none overflows.
+    target = np.ascontiguousarray(np.column_stack([weights.target, weights.bias]).T)
+    longest = np.sqrt((weights.target**2).sum(1)).max()
+    guess = np.ones((SCORED_TOKENS, WIDTH + 1), np.float32)
+    scores = np.empty((SCORED_TOKENS, CLASSES), np.float32)
+    for at in range(0, len(classes), SCORED_TOKENS):
+        true, past = classes[at : at + SCORED_TOKENS], before[:, at : at + SCORED_TOKENS]
+        n = len(true)
+        guess[:n, :WIDTH] = scaled[0][past[0]]
+        for vectors, classes_before in zip(scaled[1:], past[1:]):
+            guess[:n, :WIDTH] += vectors[classes_before]
+        part = np.matmul(guess[:n], target, out=scores[:n])
+        top = longest * np.sqrt((guess[:n, :WIDTH] ** 2).sum(1).max()) + weights.bias.max()
+        if top > 80:
+            part -= part.max(1, keepdims=True)
+        own = part[np.arange(n), true]
+        found[at : at + n] = own - np.log(np.exp(part, out=part).sum(1))
     return found / np.log(10)
 
 
