@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from leakwise.llm.language_model import score_documents
 from leakwise.llm.line_quality import judge_documents
 from leakwise.llm.near_duplicates import near_duplicate_classes
 from leakwise.llm.passage_dedup import drop_repeated_passages
+from leakwise.llm.site_quality import site_quality
+from leakwise.llm.surrogates import replace_personal_data
 
 WORD_GAP = "[\\x20\\x09-\\x0D]+"
 
@@ -21,6 +24,11 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def surrogate_key(spark: SparkSession) -> str:
+    """The secret key for stand-ins: the setting spark.leakwise.surrogateKey, or a new one for this run."""
+    return spark.conf.get("spark.leakwise.surrogateKey", None) or secrets.token_hex(32)
+
+
 def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts per document, and whether line-first cleaning keeps it."""
     return judge_documents(read_documents(spark, data_dir))
@@ -92,3 +100,14 @@ def paragraph_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("edited_likeness").alias("near_edited"),
         F.col("next_text_likeness").alias("near_next"),
     )
+
+
+def surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text with personal data replaced by keyed stand-ins."""
+    return replace_personal_data(read_documents(spark, data_dir), surrogate_key(spark)).select("doc_id", "n_entities", "text")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of each document from its text, its source as the site, and its language there as the section."""
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    return site_quality(read_documents(spark, data_dir), labels, F.col("source"), F.col("lang"))
