@@ -79,26 +79,29 @@ def fit(samples: list[tuple[str, bytes]], n_landmarks: int, ridge: float) -> Lan
     languages = sorted({language for language, _ in samples})
     if not samples:
         return LanguageModel([UNKNOWN], np.zeros((ORDERS * COLUMNS, 1), np.float32))
-    bits = np.frombuffer(b"".join(packed for _, packed in samples), np.uint8).reshape(len(samples), -1)
-    texts = _unit(np.unpackbits(bits, axis=1).astype(np.float32))
+    unpack = lambda rows: _unit(np.unpackbits(np.stack([np.frombuffer(samples[i][1], np.uint8) for i in rows]), axis=1).astype(np.float32))
     targets = np.array([[language == known for known in languages] for language, _ in samples], np.float64)
-    chosen = np.random.Generator(np.random.PCG64(7)).permutation(len(samples))[:n_landmarks]
-    landmarks = texts[chosen]
-    kernel, own = (texts @ landmarks.T).astype(np.float64), (landmarks @ landmarks.T).astype(np.float64)
+    landmarks = unpack(np.random.Generator(np.random.PCG64(7)).permutation(len(samples))[:n_landmarks])
+    # Block by block, for the unpacked sample would fill the driver's memory.
+    blocks = [range(at, min(at + BLOCK, len(samples))) for at in range(0, len(samples), BLOCK)]
+    kernel = np.concatenate([unpack(rows) @ landmarks.T for rows in blocks]).astype(np.float64)
+    own = (landmarks @ landmarks.T).astype(np.float64)
     left = kernel.T @ kernel + ridge * len(samples) * own + 1e-6 * len(samples) * np.eye(len(own))
     return LanguageModel(languages, (landmarks.T @ np.linalg.solve(left, kernel.T @ targets)).astype(np.float32))
 
 
-def train(labelled: DataFrame, per_language: int = 800, n_landmarks: int = 400, ridge: float = 1e-4) -> LanguageModel:
+def train(
+    labelled: DataFrame, per_language: int = 800, n_landmarks: int = 400, ridge: float = 1e-4, max_languages: int = 500
+) -> LanguageModel:
     """Learn from about `per_language` rows of each value of `lang` in `labelled` (doc_id, text, lang).
 
-    Rows with a null in one of the three columns teach nothing. Which rows are taken depends on
+    Only the `max_languages` most frequent languages are learned. Rows with a null in one of the three columns teach nothing. Which rows are taken depends on
     their doc_id alone.
     """
     labelled = labelled.where("doc_id is not null and text is not null and lang is not null")
-    sizes = labelled.groupBy("lang").agg(F.count("*").alias("__size"))
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("__size")).orderBy(F.desc("__size"), "lang").limit(max_languages)
     share = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    sample = labelled.join(sizes, "lang").where(share * F.col("__size") < per_language).select("lang", "text")
+    sample = labelled.join(F.broadcast(sizes), "lang").where(share * F.col("__size") < per_language).select("lang", "text")
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in slices(batches, "text"):
