@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from leakwise.functions.columns import pearson
-from leakwise.operators.joins import join_dimension
 
 
 def null_profile(raw: DataFrame) -> DataFrame:
@@ -62,17 +63,11 @@ def driver_correlations(leak: DataFrame) -> DataFrame:
 def orphan_keys(runs: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Run keys no dimension row matches: (key_column, key_value, runs).
 
-    `dims` maps a key column to its dimension table. Runs are counted per key first, so the anti
-    join sees one row per distinct key instead of every run.
+    `dims` maps a key column to its dimension table. All keys of a run are counted in one pass over
+    the runs, so the anti join sees one row per distinct key instead of every run.
     """
-    parts = []
-    for key, dim in dims.items():
-        counts = runs.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("runs"))
-        missing = join_dimension(counts, dim.select(key).distinct(), key, "left_anti")
-        parts.append(
-            missing.select(F.lit(key).alias("key_column"), F.col(key).alias("key_value"), "runs")
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    keys = F.array(*[F.struct(F.lit(k).alias("key_column"), F.col(k).alias("key_value")) for k in dims])
+    counts = runs.select(F.inline(keys)).where("key_value is not null")
+    counts = counts.groupBy("key_column", "key_value").agg(F.count("*").alias("runs"))
+    known = [dim.select(F.lit(k).alias("key_column"), F.col(k).alias("key_value")) for k, dim in dims.items()]
+    return counts.join(reduce(DataFrame.unionByName, known), ["key_column", "key_value"], "left_anti")

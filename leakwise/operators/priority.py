@@ -207,18 +207,6 @@ def priority_level(score: Column, cfg: PriorityConfig = PriorityConfig()) -> Col
     return level
 
 
-def level_ordinal(level: Column) -> Column:
-    """1 for Low up to 4 for Critical; null for a null level."""
-    m = []
-    for i, name in enumerate(PRIORITY_LEVELS, start=1):
-        m += [F.lit(name), F.lit(i)]
-    return F.create_map(*m)[level]
-
-
-def level_from_ordinal(ordinal: Column) -> Column:
-    return F.element_at(F.array(*[F.lit(n) for n in PRIORITY_LEVELS]), ordinal)
-
-
 def with_priority(
     leak: DataFrame,
     cfg: PriorityConfig = PriorityConfig(),

@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leakwise.config import ACTIONS, DEFAULT_ACTION, Savings
+from leakwise.config import ACTIONS, DEFAULT_ACTION, PRIORITY_LEVELS, Savings
 from leakwise.functions.columns import sum0
-from leakwise.operators.priority import level_from_ordinal, level_ordinal
+from leakwise.session import checkpoint_root
 
 PROBLEM_KEY = ("machine_id", "product_id", "shift", "downtime_reason")
 
@@ -78,7 +78,13 @@ def top_with_ties(df: DataFrame, value: str, n: int) -> DataFrame:
 
 
 def top_sources_with_ties(leak: DataFrame, n: int = 5) -> DataFrame:
-    per_machine = leak.groupBy("machine_id").agg(sum0("total_leakage").alias("loss"))
+    """Machines whose loss fewer than n others exceed.
+
+    The sums are checkpointed: added up a second time, in another order, a sum of doubles could
+    fall below the threshold that it set itself.
+    """
+    checkpoint_root(leak.sparkSession)
+    per_machine = leak.groupBy("machine_id").agg(sum0("total_leakage").alias("loss")).checkpoint()
     return top_with_ties(per_machine, "loss", n)
 
 
@@ -94,19 +100,20 @@ def problem_table(scored: DataFrame, savings: Savings = Savings()) -> DataFrame:
     """Per machine, product, shift and reason: leakage, mean score, typical level, action, saving.
 
     The typical level is the most common non-null level, ties going to the least severe, Low when
-    the group has no level; `mode` over the level's ordinal with deterministic=True picks the
-    smallest ordinal among ties.
+    the group has no level.
     """
     agg = scored.groupBy(*PROBLEM_KEY).agg(
         sum0("total_leakage").alias("total_leakage"),
         F.avg("priority_score").alias("priority_score"),
-        F.mode(level_ordinal(F.col("priority_level")), deterministic=True).alias("_lvl"),
+        *[F.count_if(F.col("priority_level") == name).alias(f"_{name}") for name in PRIORITY_LEVELS],
     )
+    most = F.greatest(*[F.col(f"_{name}") for name in PRIORITY_LEVELS])
+    typical = F.coalesce(*[F.when((most > 0) & (F.col(f"_{name}") == most), F.lit(name)) for name in PRIORITY_LEVELS], F.lit("Low"))
     return agg.select(
         *PROBLEM_KEY,
         "total_leakage",
         "priority_score",
-        F.coalesce(level_from_ordinal(F.col("_lvl")), F.lit("Low")).alias("priority_level"),
+        typical.alias("priority_level"),
         recommended_action(F.col("downtime_reason")).alias("recommended_action"),
         (F.col("total_leakage") * savings.action_share).alias("potential_saving"),
     )

@@ -8,7 +8,8 @@ Outputs under `out_dir`:
 * `cascade_csv/`: per-run cascade rows as delimited text with a header;
 * `reports/<name>/`: cascade_by_machine, what_if_savings, priority_counts, top_machines,
   top_products and top_critical_runs;
-* `_MANIFEST/`: written last, listing the outputs. Its absence marks a failed or unfinished run.
+* `_MANIFEST/`: the list of outputs, emptied before the first write and filled after the last. An
+  empty or missing one marks a failed or unfinished run.
 
 Each stage reads the previous stage's written output, so lineage stays short and a failed stage
 reruns from the last written table. Every output is overwritten, so a rerun gives the same files.
@@ -28,7 +29,7 @@ from leakwise.operators.priority import with_priority
 from leakwise.plans.common import id_bounds
 from leakwise.plans.runs import publish_clean
 from leakwise.session import work_dir
-from leakwise.sources.files import read_by_month, write_csv
+from leakwise.sources.files import read_by_month, write_by_month, write_csv
 from leakwise.sources.tables import read_production_runs
 
 DEFAULT = JobConfig()
@@ -45,8 +46,14 @@ PUBLISHED_COLUMNS = (
 )
 
 
+def _write_manifest(spark: SparkSession, out_dir: str, names: list[str]) -> None:
+    rows = spark.createDataFrame([(n,) for n in names], "output string")
+    rows.coalesce(1).write.mode("overwrite").json(f"{out_dir}/_MANIFEST")
+
+
 def run_batch(spark: SparkSession, data_dir: str, out_dir: str, cfg: JobConfig = DEFAULT) -> DataFrame:
     """Run every stage and return the published scored table (read back from `out_dir`)."""
+    _write_manifest(spark, out_dir, [])
     raw = read_production_runs(spark, data_dir)
     clean_path, _ = publish_clean(raw, out_dir)
     clean = read_by_month(spark, clean_path, schema.PRODUCTION_RUNS)
@@ -57,7 +64,7 @@ def run_batch(spark: SparkSession, data_dir: str, out_dir: str, cfg: JobConfig =
         "indirect_loss", cascade_ops.indirect_loss(cfg.cascade_rules)
     ).withColumn("total_cascade_loss", F.col("total_leakage") + F.col("indirect_loss"))
     scored_path = f"{out_dir}/scored_runs"
-    scored.write.mode("overwrite").partitionBy("month").parquet(scored_path)
+    write_by_month(scored, scored_path)
     scored = spark.read.parquet(scored_path)
 
     cascade = cascade_ops.compute_cascade(scored, cfg.cascade_rules)
@@ -75,9 +82,7 @@ def run_batch(spark: SparkSession, data_dir: str, out_dir: str, cfg: JobConfig =
         df.write.mode("overwrite").parquet(f"{out_dir}/reports/{name}")
 
     names = ["clean_runs", "quarantine", "scored_runs", "cascade_csv", *[f"reports/{n}" for n in outputs]]
-    spark.createDataFrame([(n,) for n in names], "output string").coalesce(1).write.mode("overwrite").json(
-        f"{out_dir}/_MANIFEST"
-    )
+    _write_manifest(spark, out_dir, names)
     return scored.select(*PUBLISHED_COLUMNS)
 
 

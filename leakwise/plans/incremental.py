@@ -4,15 +4,16 @@ A batch is every record written on one UTC day (by `recorded_at`). The store und
 keeps numbered snapshots:
 
 * `current/v=<k>`: per run, the stored version (the record with the latest `recorded_at` seen),
-  its first `recorded_at` and how many distinct versions arrived;
+  its first `recorded_at`, how many distinct versions arrived and when each was recorded;
 * `scores/v=<k>` (rescoring only): the priority scores of the current valid runs;
-* `applied/v=<k>`: the batch days that snapshot k took in. It is written last, so it commits
+* `applied/v=<k>`: the batch days that snapshot k took in, each with its number of records. It is
+  written last, so it commits
   snapshot k; an interrupted step leaves no `applied` entry and is simply redone.
 
 Applying pending batches reads the newest committed snapshot, merges the pending days' records
-and writes snapshot k+1. Days already in `applied` are skipped, so a batch applied twice, or a
-stop and resume between batches, changes nothing. A day's records all carry that day's
-timestamps, so distinct versions from different batches never coincide and version counts add.
+and writes snapshot k+1. A day in `applied` is skipped until the log holds more records of it; then
+the whole day is merged again. Merging a record twice changes nothing, so neither a replay, nor a
+stop and resume between batches, nor a day that arrives in parts loses or double counts a record.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ from leakwise.session import work_dir
 from leakwise.sources.tables import read_production_runs
 
 DEFAULT = JobConfig()
-STORE_COLUMNS = (*RUN_COLUMNS, "first_recorded_at", "versions")
+STORE_COLUMNS = (*RUN_COLUMNS, "first_recorded_at", "versions", "seen")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -60,7 +61,7 @@ def applied_days(spark: SparkSession, store_dir: str) -> DataFrame | None:
     if not versions:
         return None
     paths = [f"{store_dir}/applied/v={v}" for v in versions]
-    return spark.read.schema("day date").parquet(*paths)
+    return spark.read.schema("day date, records bigint").parquet(*paths).groupBy("day").agg(F.max("records").alias("records"))
 
 
 def batch_days(raw: DataFrame) -> DataFrame:
@@ -74,10 +75,15 @@ def _newest_per_run(records: DataFrame) -> DataFrame:
     newest = Window.partitionBy("run_id").orderBy(F.col("recorded_at").desc())
     return (
         records.withColumn("_first", F.min("recorded_at").over(w))
-        .withColumn("_versions", F.size(F.collect_set("recorded_at").over(w)).cast("bigint"))
+        .withColumn("_seen", F.collect_set("recorded_at").over(w))
         .withColumn("_n", F.row_number().over(newest))
         .where(F.col("_n") == 1)
-        .select(*RUN_COLUMNS, F.col("_first").alias("first_recorded_at"), F.col("_versions").alias("versions"))
+        .select(
+            *RUN_COLUMNS,
+            F.col("_first").alias("first_recorded_at"),
+            F.size("_seen").cast("bigint").alias("versions"),
+            F.col("_seen").alias("seen"),
+        )
     )
 
 
@@ -93,10 +99,10 @@ def _merge(old: DataFrame | None, new: DataFrame) -> DataFrame:
     )
     cols = [F.when(take_new, F.col(f"n_{c}")).otherwise(F.col(f"o_{c}")).alias(c) for c in RUN_COLUMNS]
     first = F.least(F.col("o_first_recorded_at"), F.col("n_first_recorded_at")).alias("first_recorded_at")
-    versions = (F.coalesce(F.col("o_versions"), F.lit(0)) + F.coalesce(F.col("n_versions"), F.lit(0))).alias(
-        "versions"
-    )
-    return j.select(*cols, first, versions, take_new.alias("_changed"), *[F.col(f"o_{p}") for p in PAIR])
+    # A run has a few versions at most.
+    seen = F.coalesce(F.array_union("o_seen", "n_seen"), F.col("o_seen"), F.col("n_seen"))
+    versions = F.size(seen).cast("bigint").alias("versions")
+    return j.select(*cols, first, versions, seen.alias("seen"), take_new.alias("_changed"), *[F.col(f"o_{p}") for p in PAIR])
 
 
 def _pending(spark: SparkSession, raw: DataFrame, store_dir: str, days: Sequence | None) -> DataFrame:
@@ -105,7 +111,10 @@ def _pending(spark: SparkSession, raw: DataFrame, store_dir: str, days: Sequence
         records = records.where(F.col("batch_day").isin(list(days)))
     done = applied_days(spark, store_dir)
     if done is not None:
-        records = join_dimension(records, done.withColumnRenamed("day", "batch_day"), "batch_day", "left_anti")
+        sizes = records.groupBy("batch_day").agg(F.count("*").alias("_records"))
+        complete = (F.col("batch_day") == F.col("day")) & (F.col("_records") <= F.col("records"))
+        more = sizes.join(done, complete, "left_anti").select("batch_day")
+        records = join_dimension(records, more, "batch_day", "left_semi")
     return records
 
 
@@ -125,7 +134,7 @@ def apply_batches(
     prev = versions[-1] if versions else None
     pending = _pending(spark, raw, store_dir, days).persist()
     try:
-        new_days = pending.select(F.col("batch_day").alias("day")).distinct()
+        new_days = pending.groupBy(F.col("batch_day").alias("day")).agg(F.count("*").alias("records"))
         if new_days.limit(1).count() == 0:
             return None
         k = (prev or 0) + 1
@@ -202,7 +211,7 @@ def merge_run_corrections(spark: SparkSession, data_dir: str, chunks: int = 4) -
         apply_batches(spark, raw, store_dir, group)
         if i == 0:
             apply_batches(spark, raw, store_dir, group)
-    return read_store(spark, store_dir).select("run_id", "recorded_at", "first_recorded_at", "versions")
+    return read_store(spark, store_dir).select("run_id", "recorded_at", "first_recorded_at", "versions", "seen")
 
 
 def incremental_priority_rescoring(spark: SparkSession, data_dir: str, chunks: int = 4) -> DataFrame:

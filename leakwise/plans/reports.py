@@ -300,6 +300,7 @@ def runs_star_view(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     orphan_keys(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/orphan_keys")
     runs = clean(spark, data_dir)
     dims = {n: dimension(spark, data_dir, n) for n in ("dim_machine", "dim_product", "dim_supplier")}
-    register_star({"production_runs_clean": runs, **dims})
+    # One row per machine, or a join with the view would count the runs of machines listed twice.
+    register_star({"production_runs_clean": runs, **dims, "dim_machine": _current_machines(dims["dim_machine"])})
     return _runs_star_view(runs, dims["dim_machine"], dims["dim_product"], dims["dim_supplier"])
 

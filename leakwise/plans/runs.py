@@ -75,9 +75,7 @@ def priority_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Score every valid run, persist the scored table (partitioned by month) and read it back."""
     out_dir = out_dir or work_dir(spark, "priority_scoring")
     path = f"{out_dir}/scored_runs"
-    scored(spark, data_dir).select(*SCORE_COLUMNS, "month").write.mode("overwrite").partitionBy(
-        "month"
-    ).parquet(path)
+    write_by_month(scored(spark, data_dir).select(*SCORE_COLUMNS, "month"), path)
     return spark.read.parquet(path).select(*SCORE_COLUMNS)
 
 

@@ -16,11 +16,11 @@ CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 def write_by_month(df: DataFrame, path: str, date_col: str = "date") -> None:
     """Overwrite `path` with `df` partitioned by month (yyyy-MM of `date_col`).
 
-    No repartition by month: that would put a whole month into one task. Each task writes the
-    months it holds, sorted locally by the writer.
+    The rebalance hint gathers each month's rows in few tasks, so the number of files does not grow
+    with tasks times months; adaptive execution splits a month that is too large for one task.
     """
     out = df if "month" in df.columns else df.withColumn("month", month_string(F.col(date_col)))
-    out.write.mode("overwrite").partitionBy("month").parquet(path)
+    out.hint("rebalance", "month").write.mode("overwrite").partitionBy("month").parquet(path)
 
 
 def read_by_month(spark: SparkSession, path: str, schema: T.StructType, keep_month: bool = False) -> DataFrame:
@@ -59,7 +59,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         .option("dateFormat", CSV_DATE_FORMAT)
         .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
         .option("escape", '"')
-        .option("nullValue", "")
+        # Unquoted empty fields are null in any case; a null value of "" would take quoted ones too.
+        .option("nullValue", "\x00")
         .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
