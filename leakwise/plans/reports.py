@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leakwise.functions.columns import safe_ratio, sum0, sum0_long
-from leakwise.operators import diagnostics, measures, reports, scenarios, sql_reports, topk
+from leakwise.operators import drivers, diagnostics, measures, reports, scenarios, sql_reports, topk
 from leakwise.operators.cascade import indirect_loss
 from leakwise.operators.dimensions import current_machines as _current_machines
 from leakwise.operators.dimensions import register_star
@@ -304,3 +304,19 @@ def runs_star_view(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     register_star({"production_runs_clean": runs, **dims, "dim_machine": _current_machines(dims["dim_machine"])})
     return _runs_star_view(runs, dims["dim_machine"], dims["dim_product"], dims["dim_supplier"])
 
+
+
+def machine_age_downtime(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drivers.machine_age_downtime(leak(spark, data_dir), dimension(spark, data_dir, "dim_machine"))
+
+
+def operator_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drivers.operator_performance(clean(spark, data_dir), dimension(spark, data_dir, "dim_operator"))
+
+
+def late_record_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drivers.late_record_profile(raw_runs(spark, data_dir))
+
+
+def monthly_maintenance_transport_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drivers.monthly_maintenance_transport_variance(clean(spark, data_dir))
