@@ -1,11 +1,13 @@
 """Groups of documents that are copies of one another or nearly so.
 
 Exact copies are grouped by a digest first and go on as one text. Texts whose dart signatures agree
-in a whole band meet in a bucket. Each bucket compares its members with a leader, never all pairs,
-and a link needs an exact weighted Jaccard similarity of the shingles. Linked texts become one class.
-A second pass takes the buckets that still hold more than one class and compares their members with
-several other leaders. So a large group costs a few comparisons per member, and a text that one
-leader misses is met again by others, in this bucket and in those of the other bands.
+in a whole band meet in a bucket. Members of a bucket are compared with leaders, and a link needs an
+exact weighted Jaccard similarity of the shingles. Linked texts become one class.
+
+The first pass has one leader per bucket, which joins most of a large group at a small cost per
+member. Each later pass takes the buckets that still hold several classes and many more leaders, and
+compares across classes alone. Passes end when every bucket is of one class or has had all its
+members as leaders, so no two texts of a bucket that are similar end up in different classes.
 """
 
 from __future__ import annotations
@@ -24,8 +26,8 @@ from leakwise.session import checkpoint_root
 
 #: 25 bands of 5 coordinates find a pair of similarity 0.8 with a probability above 0.9999.
 BANDS, BAND_ROWS = 25, 5
-#: Leaders per bucket in each pass.
-LEADERS = (1, 3)
+#: Each pass has this many times the leaders of the one before.
+GROWTH = 16
 
 
 def _lists(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
@@ -62,18 +64,11 @@ def _cells(docs: DataFrame, n: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(list_cells, "doc_id long, cells array<int>")
 
 
-def _linked_pairs(members: DataFrame, classes: DataFrame | None, cells: DataFrame, leaders: int, similarity: float) -> DataFrame:
-    """Pairs (a, b) of similar texts among the members of each bucket and its leaders of another class."""
-    known = members.withColumn("class", F.col("doc_id"))
-    if classes is not None:
-        known = members.join(classes, members.doc_id == classes.node, "left")
-        known = known.select("doc_id", "band", F.coalesce("component", "doc_id").alias("class"))
-    # The orders are the same in every band, so the members of a large group mostly share leaders.
-    first = [F.min(F.struct(F.xxhash64("doc_id", F.lit(leaders + i)), "doc_id", "class")) for i in range(leaders)]
-    chosen = known.groupBy("band").agg(F.array(*first).alias("leaders"), F.min("class").alias("low"), F.max("class").alias("high"))
-    pairs = known.join(chosen.where("low < high").select("band", "leaders"), "band")
-    pairs = pairs.select("doc_id", "class", F.explode("leaders").alias("leader")).where("class != leader.class")
-    pairs = pairs.select("doc_id", F.col("leader.doc_id").alias("leader")).distinct()
+def _linked_pairs(members: DataFrame, leaders: DataFrame, cells: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of similar texts among `members` and the `leaders` of their bucket that come before them."""
+    leaders = leaders.select("band", F.col("place").alias("before"), F.col("doc_id").alias("leader"), F.col("class").alias("other"))
+    pairs = members.join(leaders, "band").where("class != other and (before, leader) < (place, doc_id)")
+    pairs = pairs.select("doc_id", "leader").distinct()
     others = cells.select(F.col("doc_id").alias("leader"), F.col("cells").alias("others"))
     common = F.size(F.array_intersect("cells", "others"))
     both = pairs.join(cells, "doc_id").join(others, "leader")
@@ -81,6 +76,36 @@ def _linked_pairs(members: DataFrame, classes: DataFrame | None, cells: DataFram
     return both.select(F.col("doc_id").alias("a"), F.col("leader").alias("b"))
 
 
+def _of_several_classes(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """`members` with their new classes, in buckets that hold more than one."""
+    known = members.drop("class").join(classes, members.doc_id == classes.node, "left")
+    known = known.withColumn("class", F.coalesce("component", "doc_id")).select(*members.columns)
+    several = known.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+    return known.join(several.select("band"), "band")
+
+
+def _classes(members: DataFrame, cells: DataFrame, similarity: float) -> DataFrame:
+    """node and component for every text that is linked to another one in its buckets.
+
+    `members` has doc_id, band, size (of the bucket), place (from 0 to 1, the order of leaders) and class.
+    """
+    first = members.groupBy("band").agg(F.min(F.struct("place", "doc_id", "class")).alias("first")).select("band", "first.*")
+    links = _linked_pairs(members, first, cells, similarity).checkpoint()
+    classes = connected_components(links)
+    tried, leaders = 0, GROWTH
+    while True:
+        members = _of_several_classes(members.where(F.col("size") > tried), classes).checkpoint()
+        if members.isEmpty():
+            return classes
+        # About `leaders` members of a larger bucket, and all of a smaller one.
+        turn = F.col("place") * F.col("size")
+        found = _linked_pairs(members, members.where((turn >= tried) & (turn < leaders)), cells, similarity).checkpoint()
+        if not found.isEmpty():
+            links = links.union(found)
+            classes = connected_components(links)
+        tried, leaders = leaders, leaders * GROWTH
+
+
 def near_duplicate_classes(docs: DataFrame, n: int = 5, similarity: float = 0.8) -> DataFrame:
     """doc_id and class_id, the smallest doc_id of its group, for each row of `docs` (doc_id, text).
 
@@ -95,16 +120,13 @@ def near_duplicate_classes(docs: DataFrame, n: int = 5, similarity: float = 0.8)
     firsts = filled.groupBy("copy").agg(F.min("doc_id").alias("first"))
     texts = filled.join(firsts.select("copy", F.col("first").alias("doc_id")), ["copy", "doc_id"])
     buckets = texts.select("doc_id", F.explode("bands").alias("band"))
-    shared = buckets.groupBy("band").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    members = buckets.join(shared.select("band"), "band").checkpoint()
+    shared = buckets.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    # The order of leaders is the same in every band, so the members of a large group mostly share them.
+    place = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    members = buckets.join(shared, "band").withColumns({"place": place, "class": F.col("doc_id")}).checkpoint()
     cells = _cells(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), n).checkpoint()
 
-    links, classes = None, None
-    for leaders in LEADERS:
-        found = _linked_pairs(members, classes, cells, leaders, similarity).checkpoint()
-        links = found if links is None else links.union(found)
-        classes = connected_components(links)
-
+    classes = _classes(members, cells, similarity)
     result = signed.select("doc_id", "copy", F.size("bands").alias("filled")).join(firsts, "copy", "left")
     first = F.when(F.col("filled") > 0, F.col("first")).otherwise(F.col("doc_id"))
     result = result.select("doc_id", F.when(F.col("doc_id").isNotNull(), first).alias("first"))
