@@ -1,13 +1,15 @@
 """Groups of documents that are copies of one another or nearly so.
 
 Exact copies are grouped by a digest first and go on as one text. Texts whose dart signatures agree
-in a whole band meet in a bucket. Members of a bucket are compared with leaders, and a link needs an
-exact weighted Jaccard similarity of the shingles. Linked texts become one class.
-
-The first pass has one leader per bucket, which joins most of a large group at a small cost per
-member. Each later pass takes the buckets that still hold several classes and many more leaders, and
-compares across classes alone. Passes end when every bucket is of one class or has had all its
-members as leaders, so no two texts of a bucket that are similar end up in different classes.
+in a whole band meet in a bucket, and a link needs an exact weighted Jaccard similarity of the
+shingles. Linked texts become one class.
+
+Every member of a bucket is compared with its leader, the member that shares most buckets with
+others. That joins most of a large group at a small cost per member. Buckets that still hold several
+classes are searched by how their members differ from the leader: of two similar texts in different
+classes, one is not similar to the leader, so some of its differences are in the other text too.
+Texts meet again on such a difference, which is rare among texts that only resemble the leader, and
+no link within a bucket is lost.
 """
 
 from __future__ import annotations
@@ -26,8 +28,6 @@ from leakwise.session import checkpoint_root
 
 #: 25 bands of 5 coordinates find a pair of similarity 0.8 with a probability above 0.9999.
 BANDS, BAND_ROWS = 25, 5
-#: Each pass has this many times the leaders of the one before.
-GROWTH = 16
 
 
 def _lists(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
@@ -64,46 +64,66 @@ def _cells(docs: DataFrame, n: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(list_cells, "doc_id long, cells array<int>")
 
 
-def _linked_pairs(members: DataFrame, leaders: DataFrame, cells: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (a, b) of similar texts among `members` and the `leaders` of their bucket that come before them."""
-    leaders = leaders.select("band", F.col("place").alias("before"), F.col("doc_id").alias("leader"), F.col("class").alias("other"))
-    pairs = members.join(leaders, "band").where("class != other and (before, leader) < (place, doc_id)")
-    pairs = pairs.select("doc_id", "leader").distinct()
-    others = cells.select(F.col("doc_id").alias("leader"), F.col("cells").alias("others"))
+def _similar(pairs: DataFrame, cells: DataFrame, similarity: float) -> DataFrame:
+    """Those of `pairs` (a, b) whose texts are similar."""
     common = F.size(F.array_intersect("cells", "others"))
-    both = pairs.join(cells, "doc_id").join(others, "leader")
-    both = both.where(common >= similarity * (F.size("cells") + F.size("others") - common))
-    return both.select(F.col("doc_id").alias("a"), F.col("leader").alias("b"))
+    both = pairs.join(cells.withColumnRenamed("doc_id", "a"), "a").join(cells.toDF("b", "others"), "b")
+    return both.where(common >= similarity * (F.size("cells") + F.size("others") - common)).select("a", "b")
+
 
+def _with_leaders(members: DataFrame) -> DataFrame:
+    """`members` (doc_id, band, size) with the leader of each band."""
+    ranks = members.groupBy("doc_id").agg((-F.sum("size")).alias("rank"))
+    leaders = members.join(ranks, "doc_id").groupBy("band").agg(F.min(F.struct("rank", "doc_id")).alias("first"))
+    return members.join(leaders.select("band", F.col("first.doc_id").alias("leader")), "band")
 
-def _of_several_classes(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """`members` with their new classes, in buckets that hold more than one."""
-    known = members.drop("class").join(classes, members.doc_id == classes.node, "left")
-    known = known.withColumn("class", F.coalesce("component", "doc_id")).select(*members.columns)
+
+def _unsettled(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """leader, doc_id and class of texts in buckets of several classes; in buckets of two, all is compared."""
+    known = members.where("size > 2").join(classes, members.doc_id == classes.node, "left")
+    known = known.select("band", "leader", "doc_id", F.coalesce("component", "doc_id").alias("class"))
     several = known.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-    return known.join(several.select("band"), "band")
+    return known.join(several.select("band"), "band").where("doc_id != leader").select("leader", "doc_id", "class").distinct()
+
+
+def _sharing_changes(texts: DataFrame, cells: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of `texts` (leader, doc_id, class) that can be similar, in different classes of one leader.
+
+    Similar texts of m and n cells differ in at most (m + n)(1 - s)/(1 + s) cells, and one text of n
+    cells has at most n(1 - s)/s that a similar one lacks or adds. So their first common change lies
+    among that many of each one's changes plus one, and enough changes must follow it in both.
+    """
+    both = texts.join(cells, "doc_id").join(cells.toDF("leader", "others"), "leader")
+    # What a text adds comes first, as few others add the same.
+    changes = F.concat(F.array_sort(F.array_except("cells", "others")), F.array_sort(F.array_except("others", "cells")))
+    both = both.select("leader", "doc_id", "class", F.size("cells").alias("n"), changes.alias("changes"))
+    most = F.floor(F.col("n") * ((1 - similarity) / similarity) + 1e-6).cast("int") + 1
+    keys = both.select("leader", "doc_id", "class", "n", F.size("changes").alias("changed"), F.posexplode(F.slice("changes", 1, most)).alias("at", "change"))
+    left, right = keys.alias("l"), keys.alias("r")
+    apart = (F.col("l.n") + F.col("r.n")) * ((1 - similarity) / (1 + similarity)) + 1e-6
+    rest = F.least(F.col("l.changed") - F.col("l.at"), F.col("r.changed") - F.col("r.at"))
+    met = (
+        (F.col("l.leader") == F.col("r.leader"))
+        & (F.col("l.change") == F.col("r.change"))
+        & (F.col("l.doc_id") < F.col("r.doc_id"))
+        & (F.col("l.class") != F.col("r.class"))
+        & (2 * rest >= F.col("l.changed") + F.col("r.changed") - apart)
+    )
+    return left.join(right, met).select(F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b")).distinct()
 
 
 def _classes(members: DataFrame, cells: DataFrame, similarity: float) -> DataFrame:
     """node and component for every text that is linked to another one in its buckets.
 
-    `members` has doc_id, band, size (of the bucket), place (from 0 to 1, the order of leaders) and class.
+    `members` has doc_id, band and size (of the bucket).
     """
-    first = members.groupBy("band").agg(F.min(F.struct("place", "doc_id", "class")).alias("first")).select("band", "first.*")
-    links = _linked_pairs(members, first, cells, similarity).checkpoint()
+    members = _with_leaders(members).checkpoint()
+    pairs = members.where("doc_id != leader").select(F.col("doc_id").alias("a"), F.col("leader").alias("b")).distinct()
+    links = _similar(pairs, cells, similarity).checkpoint()
     classes = connected_components(links)
-    tried, leaders = 0, GROWTH
-    while True:
-        members = _of_several_classes(members.where(F.col("size") > tried), classes).checkpoint()
-        if members.isEmpty():
-            return classes
-        # About `leaders` members of a larger bucket, and all of a smaller one.
-        turn = F.col("place") * F.col("size")
-        found = _linked_pairs(members, members.where((turn >= tried) & (turn < leaders)), cells, similarity).checkpoint()
-        if not found.isEmpty():
-            links = links.union(found)
-            classes = connected_components(links)
-        tried, leaders = leaders, leaders * GROWTH
+    texts = _unsettled(members, classes).checkpoint()
+    found = _similar(_sharing_changes(texts, cells, similarity), cells, similarity).checkpoint()
+    return classes if found.isEmpty() else connected_components(links.union(found))
 
 
 def near_duplicate_classes(docs: DataFrame, n: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -121,9 +141,7 @@ def near_duplicate_classes(docs: DataFrame, n: int = 5, similarity: float = 0.8)
     texts = filled.join(firsts.select("copy", F.col("first").alias("doc_id")), ["copy", "doc_id"])
     buckets = texts.select("doc_id", F.explode("bands").alias("band"))
     shared = buckets.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
-    # The order of leaders is the same in every band, so the members of a large group mostly share them.
-    place = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1 << 40)) / F.lit(float(1 << 40))
-    members = buckets.join(shared, "band").withColumns({"place": place, "class": F.col("doc_id")}).checkpoint()
+    members = buckets.join(shared, "band").checkpoint()
     cells = _cells(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), n).checkpoint()
 
     classes = _classes(members, cells, similarity)

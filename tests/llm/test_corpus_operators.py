@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import itertools
 import os
 import random
 import re
@@ -55,20 +56,24 @@ def tokenizer(name):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def test_near_duplicates_match_all_pairs(docs, rows, none):
+def classes_by_all_pairs(texts):
+    """The smallest id of each group of similar texts, from comparing every pair."""
     cells = {}
-    for doc_id, text, *_ in rows:
+    for doc_id, text in texts.items():
         words = words_of(text)
         shingles = [tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))] if words else []
         cells[doc_id] = collections.Counter(shingles)
-    cells.pop(None)
     label = {i: i for i in cells}
-    for _ in cells:
-        for a in cells:
-            for b in cells:
-                common = sum((cells[a] & cells[b]).values())
-                if common and common >= 0.8 * sum((cells[a] | cells[b]).values()):
-                    label[a] = label[b] = min(label[a], label[b])
+    for a, b in itertools.combinations(cells, 2):
+        common = sum((cells[a] & cells[b]).values())
+        if common and common >= 0.8 * sum((cells[a] | cells[b]).values()):
+            low, high = sorted((label[a], label[b]))
+            label = {i: low if of == high else of for i, of in label.items()}
+    return label
+
+
+def test_near_duplicates_match_all_pairs(docs, rows, none):
+    label = classes_by_all_pairs({row[0]: row[1] for row in rows if row[0] is not None})
     found = near_duplicate_classes(docs).collect()
     assert len(found) == len(rows)
     assert {r.doc_id: r.class_id for r in found} == label | {None: None}
@@ -78,6 +83,25 @@ def test_near_duplicates_match_all_pairs(docs, rows, none):
     assert near_duplicate_classes(none).count() == keep_one_of_each(none).count() == 0
 
 
+def test_links_among_texts_that_only_resemble_a_leader_are_found(spark):
+    """Made-up variants of one text, most of them too far from it, some of them near each other."""
+    draw = random.Random(8)
+    base = [draw.choice(WORDS) + str(draw.randrange(90)) for _ in range(140)]
+    texts = [base]
+    for _ in range(260):
+        words = list(draw.choice(texts[-40:]) if draw.random() < 0.4 else base)
+        for place in draw.sample(range(len(words)), draw.randrange(1, 8)):
+            words[place : place + draw.randrange(2)] = [draw.choice(WORDS) + str(draw.randrange(90))]
+        texts.append(words)
+    draw.shuffle(texts)
+    texts = {i: " ".join(words) for i, words in enumerate(texts)}
+    label = classes_by_all_pairs(texts)
+    sizes = collections.Counter(label.values())
+    assert len(sizes) > 50 and sum(size > 1 for size in sizes.values()) > 5
+    found = near_duplicate_classes(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    assert {r.doc_id: r.class_id for r in found.collect()} == label
+
+
 def test_repeated_passages_match_brute_force(docs, rows, none):
     n, owner = 20, {}
     texts = {i: words_of(t) for i, t, *_ in rows if i is not None}
