@@ -49,44 +49,50 @@ class Vocabulary:
         self.longest = max(map(len, self.scores), default=1)
         # Runs of blanks have a score of -1e9, which is no measure for a single character.
         self.byte_score = min((s for s, _ in self.scores.values() if s > -1e8), default=0.0) - BYTE_PENALTY
+        #: Score and id of each piece, and () for what only begins one.
+        self.begun = {text[:end]: () for text in self.scores for end in range(1, len(text))} | self.scores
         lengths = np.fromiter(map(len, self.surface), np.int64, len(self.surface))
         self.surface_lengths, self.surface_starts = lengths, np.cumsum(lengths) - lengths
         self.surface_bytes = np.frombuffer(b"".join(self.surface), np.uint8)
 
     def stream(self, text: str) -> Iterator[int]:
         """The ids of the best split of `text`, each as soon as it is certain."""
-        done, scores, back = 0, {0: 0.0}, {}
-        get, longest = self.scores.get, self.longest
-        for end in range(1, len(text) + 1):
-            best, came = None, None
-            for start in range(max(done, end - longest), end):
+        done, get, longest, size = 0, self.begun.get, self.longest, len(text)
+        # For each boundary, the best path to it: its score, the boundary before and the piece between.
+        paths: dict[int, tuple] = {0: (0.0, 0, None)}
+        for start in range(size):
+            score = paths[start][0]
+            end = start + 1
+            found = get(text[start:end])
+            if not found:
+                single = score + self.byte_score * len(text[start].encode())
+                if end not in paths or single > paths[end][0]:
+                    paths[end] = single, start, None
+            while found is not None:
+                if found and (end not in paths or score + found[0] > paths[end][0]):
+                    paths[end] = score + found[0], start, found[1]
+                end += 1
+                if end > size:
+                    break
                 found = get(text[start:end])
-                if found is not None and (best is None or scores[start] + found[0] > best):
-                    best, came = scores[start] + found[0], (start, found[1])
-            if best is None or came[0] != end - 1:
-                single = scores[end - 1] + self.byte_score * len(text[end - 1].encode())
-                if best is None or single > best:
-                    best, came = single, (end - 1, None)
-            scores[end], back[end] = best, came
-            if end == len(text):
-                yield from self._path(text, back, done, end)
-            elif end - done >= 2 * longest and end % longest == 0:
-                alive = set(range(end - longest + 1, end + 1))
+            if start - done >= 2 * longest and start % longest == 0:
+                alive = {end for end in paths if end > start}
                 while len(alive) > 1:
                     last = max(alive)
                     alive.remove(last)
-                    alive.add(back[last][0] if last > done else done)
+                    alive.add(paths[last][1])
                 (shared,) = alive
-                if shared > done:
-                    yield from self._path(text, back, done, shared)
+                if done < shared <= start:
+                    yield from self._path(text, paths, done, shared)
                     for gone in range(done, shared):
-                        scores.pop(gone), back.pop(gone, None)
+                        del paths[gone]
                     done = shared
+        yield from self._path(text, paths, done, size)
 
-    def _path(self, text: str, back: dict, start: int, end: int) -> list[int]:
+    def _path(self, text: str, paths: dict, start: int, end: int) -> list[int]:
         ids: list[int] = []
         while end > start:
-            before, piece = back[end]
+            _, before, piece = paths[end]
             ids += [piece] if piece is not None else [self.byte_ids[b] for b in reversed(text[before].encode())]
             end = before
         return ids[::-1]
