@@ -131,8 +131,10 @@ def rows_of(offsets: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[tuple[pa.RecordBatch, Texts]]:
-    """Slices of about SLICE_BYTES of text, at least one row each; a null text counts as empty."""
+def slices(
+    batches: Iterator[pa.RecordBatch], text: str, size: int = SLICE_BYTES
+) -> Iterator[tuple[pa.RecordBatch, Texts]]:
+    """Slices of about `size` bytes of text, at least one row each; a null text counts as empty."""
     for batch in batches:
         column = batch.column(batch.schema.get_field_index(text)).cast(pa.large_string()).fill_null("")
         if not len(column):
@@ -142,7 +144,7 @@ def slices(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[tuple[pa.Re
         data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
         at = 0
         while at < len(column):
-            to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + SLICE_BYTES, "right")) - 1)
+            to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, "right")) - 1)
             part = offsets[at : to + 1]
             yield batch.slice(at, to - at), Texts(data[part[0] : part[-1]], part - part[0])
             at = to

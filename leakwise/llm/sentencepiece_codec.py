@@ -26,6 +26,8 @@ from leakwise.llm.unit_cache import UnitCache
 BLANK = "▁"
 #: What a byte piece costs beyond the worst ordinary piece.
 BYTE_PENALTY = 10.0
+#: Bytes of text, and ids, that a task works on at once; encoder and decoder often share an executor.
+SLICE_BYTES, SLICE_IDS = 1 << 19, 1 << 17
 
 
 class Vocabulary:
@@ -119,7 +121,7 @@ def encode(docs: DataFrame, model_path: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _loaded(model.value)[1]
-        for batch, texts in slices(batches, "text"):
+        for batch, texts in slices(batches, "text", SLICE_BYTES):
             filled = np.diff(texts.offsets) > 0
             data = np.insert(texts.data, texts.offsets[:-1][filled], 0x20)
             texts = Texts(data, texts.offsets + np.concatenate([[0], np.cumsum(filled)]))
@@ -140,17 +142,28 @@ def decode(encoded: DataFrame, model_path: str) -> DataFrame:
     model = _broadcast(encoded.sparkSession.sparkContext, model_path)
     encoded = encoded.drop("text")
 
+    def texts_of(words: Vocabulary, lists: pa.ListArray) -> pa.Array:
+        ids = lists.flatten().to_numpy(zero_copy_only=False)
+        counts = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+        lengths = words.surface_lengths[ids] if len(ids) else np.zeros(0, np.int64)
+        data = words.surface_bytes[ranges(words.surface_starts[ids], lengths)] if len(ids) else np.zeros(0, np.uint8)
+        ends = np.concatenate([[0], np.cumsum(lengths)])[np.concatenate([[0], np.cumsum(counts)])]
+        texts = [data[a + 1 : b].tobytes().decode() if b > a else "" for a, b in zip(ends[:-1], ends[1:])]
+        return pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _loaded(model.value)[0]
         for batch in batches:
             lists = batch.column(batch.schema.get_field_index("ids"))
-            ids = lists.flatten().to_numpy(zero_copy_only=False)
-            counts = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-            lengths = words.surface_lengths[ids] if len(ids) else np.zeros(0, np.int64)
-            data = words.surface_bytes[ranges(words.surface_starts[ids], lengths)] if len(ids) else np.zeros(0, np.uint8)
-            ends = np.concatenate([[0], np.cumsum(lengths)])[np.concatenate([[0], np.cumsum(counts)])]
-            texts = [data[a + 1 : b].tobytes().decode() if b > a else "" for a, b in zip(ends[:-1], ends[1:])]
-            texts = pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
-            yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, "text"])
+            ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+            at = 0
+            while at < len(batch):
+                before = ends[at - 1] if at else 0
+                to = max(at + 1, int(np.searchsorted(ends, before + SLICE_IDS, "right")))
+                part = batch.slice(at, to - at)
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns, texts_of(words, lists.slice(at, to - at))], [*batch.schema.names, "text"]
+                )
+                at = to
 
     return encoded.mapInArrow(run, StructType([*encoded.schema, StructField("text", StringType())]))
