@@ -21,13 +21,23 @@ from leakwise.session import checkpoint_root
 
 TITLES_F = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|г-жа"
 TITLES_M = "Mr|Herr|Monsieur|Señor|Sr|г-н"
+#: With a country's code; and, not within a longer number, with an area code of three digits or with a leading 0.
+PHONES = (
+    r"(?:\+\d{1,3}|\b00[1-9]\d{0,2}(?=[ .\-]))[ .\-]?(?:\(0\) ?)?\(?\d{1,4}\)?(?:[ .\-]?\d{2,4}){2,4}\b"
+    r"|(?=[\d(])(?<![\p{L}\p{N}])(?<!\d[.,\-])(?:"
+    r"(?:1[ .\-])?(?:\(\d{3}\) ?|\d{3}[ .\-])\d{3}[ .\-]\d{4}"
+    r"|(?:\(0\d{1,4}\) ?|0\d{1,4}(?: ?[/\-] ?| ))(?:\d{5,9}|\d{3,4}[ \-]\d{3,5}|\d{3}[ \-]\d{2,3}[ \-]\d{2,3})"
+    r"|0[1-9](?:(?:[ .\-]\d{2}){4}|\d{8,10})"
+    r")\b(?![.,\-]\d)"
+)
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+\-])[\p{L}\p{N}._%+\-]++@[\p{L}\p{N}\-]+(?:\.[\p{L}\p{N}\-]+)+",
     "token": r"\b[0-9a-fA-F]{32,}+\b|\bAKIA[0-9A-Z]{16}\b|\b(?:sk|ghp|xoxb|xoxp)[-_][A-Za-z0-9_\-]{16,}",
     "address": r"\b\d{1,3}(?:\.\d{1,3}){3}\b",
-    "phone": r"\+\d{1,3}[ .\-]?\(?\d{2,4}\)?(?:[ .\-]?\d{2,4}){2,4}\b",
+    "phone": PHONES,
     "card": r"\b(?:\d{13,19}|\d{4}(?:[ \-]\d{4}){3})\b",
-    "account": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}\b",
+    # Groups of four and a shorter last one; if that stands apart, it holds a digit, so that it is no word after the number.
+    "account": r"\b[A-Z]{2}\d{2}(?:(?: ?[A-Z0-9]{4}){3,7}(?:[A-Z0-9]{1,3}| (?=[A-Z]*\d)[A-Z0-9]{1,3})?|(?: ?[A-Z0-9]{4}){2} ?[A-Z0-9]{3})\b",
     "security": r"\b\d{3}-\d{2}-\d{4}\b",
     "name": rf"\b(?:{TITLES_F}|{TITLES_M})\.? \p{{Lu}}[\p{{L}}'\-]+(?: \p{{Lu}}[\p{{L}}'\-]+)?",
 }
@@ -106,14 +116,14 @@ def stand_ins(entities: DataFrame, key: str) -> DataFrame:
         octets = F.array_join(F.transform(F.split(value, r"\."), lambda _, i: (F.pmod(_draw(seed, i), F.lit(254)) + 1).cast("string")), ".")
         ending = F.regexp_extract(value, r"\.[^.@]+$", 0)
         email = F.concat(_like(F.regexp_replace(value, r"\.[^.@]+$", ""), seed), ending)
-        country = F.regexp_extract(value, r"^\+\d{1,3}(?=\D)", 0)
-        phone = F.concat(country, _like(F.regexp_replace(value, r"^\+\d{1,3}(?=\D)", ""), seed))
+        prefix = r"^(?:(?:\+|00)\d{1,3}(?=\D)|1(?=\D)|\(?0[1-9]?)"
+        phone = F.concat(F.regexp_extract(value, prefix, 0), _like(F.regexp_replace(value, prefix, ""), seed))
         hexadecimal = F.substring(F.repeat(F.sha2(seed, 512), 64), F.lit(1), F.length(value))
         is_a = lambda kind: value.rlike(f"^(?:{PATTERNS[kind]})$")
         kinds = [
             (value.contains("@"), email),
             (is_a("address"), octets),
-            (value.startswith("+"), phone),
+            (is_a("phone"), phone),
             (is_a("name"), _name(value, F.concat_ws("/", secret, F.col("turn").cast("string")))),
             (value.rlike("^[0-9a-f]{32,}$") & (F.length(value) <= 8192), hexadecimal),
         ]

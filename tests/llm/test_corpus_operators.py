@@ -255,6 +255,22 @@ def test_site_quality_shrinks_small_sites(spark, none):
     assert site_quality(none, labels, F.col("source"), F.col("lang")).count() == 0
 
 
+def test_phones_and_accounts_of_many_countries_are_replaced(spark):
+    # Made-up numbers.
+    numbers = [
+        "(212) 555-0143", "212-555-0143", "1-800-555-0143", "030 12345678", "0171/1234567", "01 42 68 53 00", "020 7946 0958",
+        "+33 1 42 68 53 00", "+49 (0)30 12345678", "0049 30 12345678", "DE89370400440532013000", "DE89 3704 0044 0532 0130 00",
+        "GB29NWBK60161331926819", "FR1420041010050500013M02606", "NO9386011117947", "BE68 5390 0754 7034",
+    ]
+    others = ["01.02.2024 10:30", "2024-01-02 03:04", "978-3-16-148410-0", "1 234 567"]
+    table = spark.createDataFrame([(i, f"To {n} EUR.") for i, n in enumerate(numbers + others)], "doc_id long, text string")
+    for r in replace_personal_data(table, "key").collect():
+        number = (numbers + others)[r.doc_id]
+        assert r.text.startswith("To ") and r.text.endswith(" EUR.") and len(r.text) == len(number) + 8
+        assert (r.n_entities, number in r.text) == ((1, False) if r.doc_id < len(numbers) else (0, True))
+        assert r.doc_id >= len(numbers) or number[-4:] not in r.text
+
+
 def test_pipeline_keeps_clean_documents(spark, small_dir):
     import corpus_pipeline
 
