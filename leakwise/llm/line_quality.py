@@ -31,7 +31,7 @@ BOILERPLATE = (
 
 SCHEMA = (
     "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "n_lost_words long, base_failed boolean, kept boolean"
+    "n_lost_words long, base_failed boolean, kept boolean, cleaned string"
 )
 
 
@@ -77,8 +77,23 @@ def failed_lines(texts: Texts, starts: np.ndarray, ends: np.ndarray, n_words: np
     return (n_words > 0) & ((count(ending) == 0) | noisy | navigation | boilerplate)
 
 
-def measure(texts: Texts, min_words: int, max_repeat_pct: int, max_lost: float) -> dict[str, np.ndarray]:
-    """The counts and verdicts of each text."""
+def without_lines(texts: Texts, starts: np.ndarray, ends: np.ndarray, per: np.ndarray, gone: np.ndarray) -> Texts:
+    """The texts' lines but those that are `gone`, with one line break between two."""
+    left = _sums(~gone)
+    first = left[:-1] == np.repeat(left[per[:-1]], np.diff(per))
+    # A line takes the break before it along; the first one that stays has none.
+    breaks = np.ones(len(starts), bool)
+    breaks[per[:-1]] = False
+    steps = np.zeros(len(texts.data) + 1, np.int64)
+    steps[starts[gone]] += 1
+    steps[ends[gone]] -= 1
+    keep = np.cumsum(steps[:-1]) == 0
+    keep[starts[breaks & (gone | first)] - 1] = False
+    return Texts(texts.data[keep], _sums(keep)[texts.offsets])
+
+
+def measure(texts: Texts, min_words: int, max_repeat_pct: int, max_lost: float) -> tuple[dict[str, np.ndarray], Texts]:
+    """The counts and verdicts of each text, and the texts without their failed lines."""
     data = texts.data
     starts, ends, per = texts.words()
     rows = rows_of(per)
@@ -105,25 +120,30 @@ def measure(texts: Texts, min_words: int, max_repeat_pct: int, max_lost: float)
     n_dup = np.bincount(line_rows[filled][later], minlength=len(texts))
 
     failed = failed_lines(texts, line_starts, line_ends, line_words)
-    n_lost = np.bincount(line_rows[failed], line_words[failed], len(texts)).astype(np.int64)
+    cleaned = without_lines(texts, line_starts, line_ends, line_per, failed)
+    n_lost = n_words - np.diff(cleaned.words()[2])
     base_failed = (n_words < min_words) | (100 * n_repeat > max_repeat_pct * n_words)
-    return {
+    found = {
         "n_words": n_words, "word_chars": chars, "n_symbols": symbols[texts.offsets[1:]] - symbols[texts.offsets[:-1]],
         "n_dup_lines": n_dup, "n_repeat_words": n_repeat, "n_lost_words": n_lost, "base_failed": base_failed,
         "kept": ~base_failed & (n_lost <= max_lost * n_words),
     }
+    return found, cleaned
 
 
 def judge_documents(docs: DataFrame, min_words: int = 50, max_repeat_pct: int = 50, max_lost: float = 0.5) -> DataFrame:
-    """One row per row of `docs` (doc_id, text; other columns are ignored) with counts and verdict.
+    """One row per row of `docs` (doc_id, text; other columns are ignored) with counts, verdict and `cleaned`.
 
-    A null text counts as an empty one: no words, `base_failed` true and `kept` false. A null doc_id
+    `cleaned` is the text without its failed lines, also where the document is rejected. A null text
+    counts as an empty one: no words, `base_failed` true and `kept` false. A null doc_id
     stays null. Repeated rows are judged alike, each on its own.
     """
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in slices(batches, "text"):
-            found = measure(texts, min_words, max_repeat_pct, max_lost)
-            yield pa.RecordBatch.from_arrays([rows.column(0), *map(pa.array, found.values())], ["doc_id", *found])
+            found, cleaned = measure(texts, min_words, max_repeat_pct, max_lost)
+            offsets, data = pa.py_buffer(cleaned.offsets.astype(np.int32)), pa.py_buffer(cleaned.data)
+            columns = [*map(pa.array, found.values()), pa.StringArray.from_buffers(len(texts), offsets, data)]
+            yield pa.RecordBatch.from_arrays([rows.column(0), *columns], ["doc_id", *found, "cleaned"])
 
     return docs.select(docs.doc_id.cast("long").alias("doc_id"), "text").mapInArrow(judge, SCHEMA)

@@ -31,7 +31,7 @@ def surrogate_key(spark: SparkSession) -> str:
 
 def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts per document, and whether line-first cleaning keeps it."""
-    return judge_documents(read_documents(spark, data_dir))
+    return judge_documents(read_documents(spark, data_dir)).drop("cleaned")
 
 
 def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -199,6 +199,19 @@ def test_line_quality(spark, docs, none):
     assert found[2].n_lost_words == 3 and found[4].n_repeat_words == 80 and found[3].n_dup_lines == 11
     assert judge_documents(docs).count() == docs.count() and judge_documents(none).count() == 0
 
+def test_failed_lines_are_removed(spark):
+    draw = random.Random(6)
+    good, bad = [sentence(draw, 9) for _ in range(9)], ["Home | News | Help", "All rights reserved."]
+    cases = [
+        good, [*good, bad[1]], [bad[0], *good], [*bad, *good[:4], bad[0], "", *good[4:], bad[0]], bad, [*good, ""], ["", bad[0], *good], ["été"], [""],
+    ]
+    table = spark.createDataFrame([(i, "\n".join(lines)) for i, lines in enumerate(cases)], "doc_id long, text string").coalesce(1)
+    for r in judge_documents(table).collect():
+        stay = [line for line in cases[r.doc_id] if line not in (*bad, "été")]
+        assert r.cleaned == "\n".join(stay)
+        assert r.n_lost_words == sum(len(words_of(line)) for line in cases[r.doc_id]) - len(words_of(r.cleaned))
+
+
 
 def test_language_of_held_out_texts(spark, none):
     draw = random.Random(3)
