@@ -21,8 +21,11 @@ from leakwise.session import work_dir
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language that the labelled ones teach; texts without a letter go."""
-    found = languages.predict(docs, languages.train(docs))
+    """Documents in a language that the labelled ones teach, or in any if none is labelled; texts without a letter go."""
+    model = languages.train(docs)
+    if model.languages == [languages.UNKNOWN]:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = languages.predict(docs, model)
     return found.where(F.col("lang_pred") != languages.UNKNOWN).select(*docs.columns)
 
 

@@ -271,6 +271,27 @@ def test_site_quality_shrinks_small_sites(spark, none):
 def test_phones_and_accounts_of_many_countries_are_replaced(spark):
     # Made-up numbers.
     numbers = [
+def test_site_quality_shrinks_small_sites(spark, none):
+    good = "The old bridge crosses a quiet river near the market town. " * 3
+    made = [(i, good if i % 4 or i < 40 else "x### | y&&& | z$$$ " * 9, "a" if i < 40 else "b" if i < 199 else "tiny", "en") for i in range(200)]
+    table = spark.createDataFrame(made, "doc_id long, text string, source string, lang string")
+    labels = table.select("doc_id", (~F.col("text").contains("|")).cast("long").alias("quality")).where("doc_id % 2 = 0")
+    found = site_quality(table, labels, F.col("source"), F.col("lang")).join(table, "doc_id").collect()
+    assert all(r.kept == ("|" not in r.text) for r in found) and len(found) == 200
+    rates = {r.source: r.site_rate for r in found}
+    assert rates["b"] < rates["tiny"] < rates["a"]
+    assert site_quality(none, labels, F.col("source"), F.col("lang")).count() == 0
+
+
+def test_pipeline_keeps_documents_without_labels(spark, docs):
+    import corpus_pipeline
+
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.known_language(spark, unlabelled, "")
+    assert kept.columns == docs.columns
+    assert kept.count() == docs.where(F.col("text").rlike(r"\p{L}")).count() > 30
+
+
         "(212) 555-0143", "212-555-0143", "1-800-555-0143", "030 12345678", "0171/1234567", "01 42 68 53 00", "020 7946 0958",
         "+33 1 42 68 53 00", "+49 (0)30 12345678", "0049 30 12345678", "DE89370400440532013000", "DE89 3704 0044 0532 0130 00",
         "GB29NWBK60161331926819", "FR1420041010050500013M02606", "NO9386011117947", "BE68 5390 0754 7034",
