@@ -1,10 +1,14 @@
-"""SentencePiece ids by a streaming Viterbi search, and texts back from ids.
+"""SentencePiece ids in the model's merge order, and texts back from ids.
 
-The search looks for the pieces with the highest sum of scores. It reads a text once and keeps
-scores for the last `longest piece` positions alone. Whenever all paths that are still alive pass
-through one boundary, the ids before it are final and are handed out, so even a text without any
-blank needs little memory. A piece holds a blank only at its start or is all blanks, so every path
-passes through the start of a word; words are therefore searched one by one, each distinct one once.
+A text starts as single characters. The two neighbours that make the piece of the highest score are
+joined, the leftmost of equals first, until no two make a piece. A piece holds a blank only at its start
+or is all blanks, so none crosses the start of a word; words are therefore split one by one, each
+distinct one once.
+
+Long stretches without such a start are read once, with the last `longest piece` positions in view. Two
+pieces can be neighbours in a split exactly if their joint text splits into these two, so the last piece
+before each position follows from the pieces before it. Whenever all paths back from the positions in
+view pass through one boundary, the ids before it are final and are handed out.
 
 Characters without a piece become byte pieces, which makes the round trip exact for every text.
 """
@@ -24,8 +28,10 @@ from leakwise.llm.byte_arrays import Texts, ranges, slices
 from leakwise.llm.unit_cache import UnitCache
 
 BLANK = "▁"
-#: What a byte piece costs beyond the worst ordinary piece.
-BYTE_PENALTY = 10.0
+#: Characters up to which a stretch is merged as a whole.
+SHORT = 48
+#: No piece: its score is below all others.
+NO_PIECE = (float("-inf"), None)
 #: Bytes of text, and ids, that a task works on at once; encoder and decoder often share an executor.
 SLICE_BYTES, SLICE_IDS = 1 << 19, 1 << 17
 
@@ -49,55 +55,67 @@ class Vocabulary:
                 self.scores[text] = (processor.get_score(i), i)
                 self.surface[i] = text.encode()
         self.longest = max(map(len, self.scores), default=1)
-        # Runs of blanks have a score of -1e9, which is no measure for a single character.
-        self.byte_score = min((s for s, _ in self.scores.values() if s > -1e8), default=0.0) - BYTE_PENALTY
-        #: Score and id of each piece, and () for what only begins one.
-        self.begun = {text[:end]: () for text in self.scores for end in range(1, len(text))} | self.scores
+        #: Whether two pieces stay as they are next to each other; with "" before it, whether a piece stays whole.
+        self.fits = lru_cache(1 << 16)(lambda before, piece: self.merge(before + piece) == [*filter(None, (before, piece))])
         lengths = np.fromiter(map(len, self.surface), np.int64, len(self.surface))
         self.surface_lengths, self.surface_starts = lengths, np.cumsum(lengths) - lengths
         self.surface_bytes = np.frombuffer(b"".join(self.surface), np.uint8)
 
+    def merge(self, text: str) -> list[str]:
+        """The pieces of `text`, and its characters without a piece."""
+        get, parts = self.scores.get, [*text]
+        scores = [get(a + b, NO_PIECE)[0] for a, b in zip(parts, parts[1:])]
+        while scores and (best := max(scores)) > NO_PIECE[0]:
+            i = scores.index(best)
+            parts[i : i + 2] = [parts[i] + parts[i + 1]]
+            del scores[i]
+            if i:
+                scores[i - 1] = get(parts[i - 1] + parts[i], NO_PIECE)[0]
+            if i < len(scores):
+                scores[i] = get(parts[i] + parts[i + 1], NO_PIECE)[0]
+        return parts
+
     def stream(self, text: str) -> Iterator[int]:
-        """The ids of the best split of `text`, each as soon as it is certain."""
-        done, get, longest, size = 0, self.begun.get, self.longest, len(text)
-        # For each boundary, the best path to it: its score, the boundary before and the piece between.
-        paths: dict[int, tuple] = {0: (0.0, 0, None)}
-        for start in range(size):
-            score = paths[start][0]
-            end = start + 1
-            found = get(text[start:end])
-            if not found:
-                single = score + self.byte_score * len(text[start].encode())
-                if end not in paths or single > paths[end][0]:
-                    paths[end] = single, start, None
-            while found is not None:
-                if found and (end not in paths or score + found[0] > paths[end][0]):
-                    paths[end] = score + found[0], start, found[1]
-                end += 1
-                if end > size:
+        """The ids of `text`, each as soon as it is certain."""
+        if len(text) <= SHORT:
+            yield from self._ids(self.merge(text))
+            return
+        done, longest = 0, self.longest
+        # For each boundary, the last piece before it.
+        last = {0: ""}
+        for end in range(1, len(text) + 1):
+            for start in range(max(0, end - longest), end):
+                piece = text[start:end]
+                if (piece in self.scores or end - start == 1) and start in last and self.fits(last[start], piece):
+                    last[end] = piece
                     break
-                found = get(text[start:end])
-            if start - done >= 2 * longest and start % longest == 0:
-                alive = {end for end in paths if end > start}
+            if end - done >= 3 * longest and end % longest == 0:
+                alive = set(range(end - longest + 1, end + 1))
                 while len(alive) > 1:
-                    last = max(alive)
-                    alive.remove(last)
-                    alive.add(paths[last][1])
+                    latest = max(alive)
+                    alive.remove(latest)
+                    alive.add(latest - len(last[latest]))
                 (shared,) = alive
-                if done < shared <= start:
-                    yield from self._path(text, paths, done, shared)
+                if shared > done:
+                    yield from self._ids(self._path(last, done, shared))
                     for gone in range(done, shared):
-                        del paths[gone]
+                        del last[gone]
                     done = shared
-        yield from self._path(text, paths, done, size)
+        yield from self._ids(self._path(last, done, len(text)))
 
-    def _path(self, text: str, paths: dict, start: int, end: int) -> list[int]:
-        ids: list[int] = []
+    def _path(self, last: dict[int, str], start: int, end: int) -> list[str]:
+        pieces = []
         while end > start:
-            _, before, piece = paths[end]
-            ids += [piece] if piece is not None else [self.byte_ids[b] for b in reversed(text[before].encode())]
-            end = before
-        return ids[::-1]
+            pieces.append(last[end])
+            end -= len(last[end])
+        return pieces[::-1]
+
+    def _ids(self, pieces: list[str]) -> Iterator[int]:
+        for piece in pieces:
+            if piece in self.scores:
+                yield self.scores[piece][1]
+            else:
+                yield from (self.byte_ids[b] for b in piece.encode())
 
 
 @lru_cache(2)

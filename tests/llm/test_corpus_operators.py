@@ -153,18 +153,17 @@ def test_sentencepiece_round_trip_is_exact(docs, rows, none):
     assert sentencepiece_codec.encode(none, model).count() == 0
 
 
-def test_streamed_split_has_the_best_score():
-    with open(tokenizer("piece_bpe_32k.model"), "rb") as file:
-        vocabulary = sentencepiece_codec.Vocabulary(file.read())
-    draw, scores = random.Random(1), {i: s for s, i in vocabulary.scores.values()}
-    for _ in range(20):
-        text = " " + "".join(draw.choice("theandion") for _ in range(draw.randrange(1, 90)))
-        best = [0.0] + [-1e18] * len(text)
-        for end in range(1, len(text) + 1):
-            for start in range(max(0, end - vocabulary.longest), end):
-                if text[start:end] in vocabulary.scores:
-                    best[end] = max(best[end], best[start] + vocabulary.scores[text[start:end]][0])
-        assert sum(scores[i] for i in vocabulary.stream(text)) == pytest.approx(best[-1])
+def test_sentencepiece_ids_are_those_of_the_model(spark):
+    from sentencepiece import SentencePieceProcessor
+
+    path, draw = tokenizer("piece_bpe_32k.model"), random.Random(1)
+    library = SentencePieceProcessor(model_file=path)
+    texts = ["the other winter garden", "Straße, été!\n\n  two   blanks ", "=" * 300 + "-" * 77, " " * 333 + "end", "x日本" * 90]
+    for letters in ("theandion", "aab", "inger s", "  \n a", "0123456789abcdef", "ABCxyz+/", "естонавл"):
+        texts += ["".join(draw.choice(letters) for _ in range(draw.randrange(1, 400))) for _ in range(30)]
+    table = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    for r in sentencepiece_codec.encode(table, path).collect():
+        assert r.ids == library.encode(texts[r.doc_id])
 
 
 def test_paragraph_likeness_equals_shared_paragraphs(spark):
@@ -199,6 +198,7 @@ def test_line_quality(spark, docs, none):
     assert found[2].n_lost_words == 3 and found[4].n_repeat_words == 80 and found[3].n_dup_lines == 11
     assert judge_documents(docs).count() == docs.count() and judge_documents(none).count() == 0
 
+
 def test_failed_lines_are_removed(spark):
     draw = random.Random(6)
     good, bad = [sentence(draw, 9) for _ in range(9)], ["Home | News | Help", "All rights reserved."]
@@ -212,7 +212,6 @@ def test_failed_lines_are_removed(spark):
         assert r.n_lost_words == sum(len(words_of(line)) for line in cases[r.doc_id]) - len(words_of(r.cleaned))
 
 
-
 def test_language_of_held_out_texts(spark, none):
     draw = random.Random(3)
     stems = {"en": ["the", "with", "water", "thing", "house"], "de": ["der", "schön", "wasser", "ung", "haus"], "fr": ["le", "où", "eau", "chose", "être"]}
@@ -256,21 +255,22 @@ def test_personal_data_is_replaced_alike(spark, docs, rows, none):
     assert replace_personal_data(docs, "key").count() == len(rows) and replace_personal_data(none, "key").count() == 0
 
 
-def test_site_quality_shrinks_small_sites(spark, none):
-    good = "The old bridge crosses a quiet river near the market town. " * 3
-    made = [(i, good if i % 4 or i < 40 else "x### | y&&& | z$$$ " * 9, "a" if i < 40 else "b" if i < 199 else "tiny", "en") for i in range(200)]
-    table = spark.createDataFrame(made, "doc_id long, text string, source string, lang string")
-    labels = table.select("doc_id", (~F.col("text").contains("|")).cast("long").alias("quality")).where("doc_id % 2 = 0")
-    found = site_quality(table, labels, F.col("source"), F.col("lang")).join(table, "doc_id").collect()
-    assert all(r.kept == ("|" not in r.text) for r in found) and len(found) == 200
-    rates = {r.source: r.site_rate for r in found}
-    assert rates["b"] < rates["tiny"] < rates["a"]
-    assert site_quality(none, labels, F.col("source"), F.col("lang")).count() == 0
-
-
 def test_phones_and_accounts_of_many_countries_are_replaced(spark):
     # Made-up numbers.
     numbers = [
+        "(212) 555-0143", "212-555-0143", "1-800-555-0143", "030 12345678", "0171/1234567", "01 42 68 53 00", "020 7946 0958",
+        "+33 1 42 68 53 00", "+49 (0)30 12345678", "0049 30 12345678", "DE89370400440532013000", "DE89 3704 0044 0532 0130 00",
+        "GB29NWBK60161331926819", "FR1420041010050500013M02606", "NO9386011117947", "BE68 5390 0754 7034",
+    ]
+    others = ["01.02.2024 10:30", "2024-01-02 03:04", "978-3-16-148410-0", "1 234 567"]
+    table = spark.createDataFrame([(i, f"To {n} EUR.") for i, n in enumerate(numbers + others)], "doc_id long, text string")
+    for r in replace_personal_data(table, "key").collect():
+        number = (numbers + others)[r.doc_id]
+        assert r.text.startswith("To ") and r.text.endswith(" EUR.") and len(r.text) == len(number) + 8
+        assert (r.n_entities, number in r.text) == ((1, False) if r.doc_id < len(numbers) else (0, True))
+        assert r.doc_id >= len(numbers) or number[-4:] not in r.text
+
+
 def test_site_quality_shrinks_small_sites(spark, none):
     good = "The old bridge crosses a quiet river near the market town. " * 3
     made = [(i, good if i % 4 or i < 40 else "x### | y&&& | z$$$ " * 9, "a" if i < 40 else "b" if i < 199 else "tiny", "en") for i in range(200)]
@@ -292,19 +292,6 @@ def test_pipeline_keeps_documents_without_labels(spark, docs):
     assert kept.count() == docs.where(F.col("text").rlike(r"\p{L}")).count() > 30
 
 
-        "(212) 555-0143", "212-555-0143", "1-800-555-0143", "030 12345678", "0171/1234567", "01 42 68 53 00", "020 7946 0958",
-        "+33 1 42 68 53 00", "+49 (0)30 12345678", "0049 30 12345678", "DE89370400440532013000", "DE89 3704 0044 0532 0130 00",
-        "GB29NWBK60161331926819", "FR1420041010050500013M02606", "NO9386011117947", "BE68 5390 0754 7034",
-    ]
-    others = ["01.02.2024 10:30", "2024-01-02 03:04", "978-3-16-148410-0", "1 234 567"]
-    table = spark.createDataFrame([(i, f"To {n} EUR.") for i, n in enumerate(numbers + others)], "doc_id long, text string")
-    for r in replace_personal_data(table, "key").collect():
-        number = (numbers + others)[r.doc_id]
-        assert r.text.startswith("To ") and r.text.endswith(" EUR.") and len(r.text) == len(number) + 8
-        assert (r.n_entities, number in r.text) == ((1, False) if r.doc_id < len(numbers) else (0, True))
-        assert r.doc_id >= len(numbers) or number[-4:] not in r.text
-
-
 def test_pipeline_keeps_clean_documents(spark, small_dir):
     import corpus_pipeline
 
