@@ -1,7 +1,8 @@
 """Replace personal data by keyed stand-ins of the same kind and form.
 
 One pattern finds e-mail and network addresses, phone, card, account and social security numbers,
-secret tokens, and names after a title. Every distinct entity of the corpus gets one stand-in, so
+secret tokens, and names after a title; such a name is also replaced where it stands without one in the
+same text. Every distinct entity of the corpus gets one stand-in, so
 mentions of the same person or number still agree. A stand-in is drawn from a digest of the entity
 and a secret key: digits become digits and letters become letters of the same case and script, card
 numbers pass their checksum, and a name keeps its title and has an ending of the same gender. A
@@ -19,8 +20,13 @@ from pyspark.sql import functions as F
 
 from leakwise.session import checkpoint_root
 
-TITLES_F = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|г-жа"
-TITLES_M = "Mr|Herr|Monsieur|Señor|Sr|г-н"
+TITLES_F = "Mrs|Ms|Miss|Frau|Madame|Mme|Mademoiselle|Mlle|Señora|Sra|Señorita|Srta|Doctora|Dra|Profesora|Professorin|г-жа"
+TITLES_M = r"Mr|Herrn?|Monsieur|M(?=\.)|Señor|Sr|г-н"
+TITLES = rf"(?:(?:{TITLES_F}|{TITLES_M}|Dr|Doctor|Docteur|Doktor|Prof|Professor|Professeur|Profesor)\.? )"
+#: One name, without the 's of a genitive.
+NAME = r"\p{Lu}(?:\p{L}|['’\-]\p{L}\p{L})+"
+#: Marks after a name as an entity: a woman's or a man's given name, or any other name.
+WOMAN, MAN, OTHER = "♀", "♂", "⚲"
 #: With a country's code; and, not within a longer number, with an area code of three digits or with a leading 0.
 PHONES = (
     r"(?:\+\d{1,3}|\b00[1-9]\d{0,2}(?=[ .\-]))[ .\-]?(?:\(0\) ?)?\(?\d{1,4}\)?(?:[ .\-]?\d{2,4}){2,4}\b"
@@ -39,7 +45,7 @@ PATTERNS = {
     # Groups of four and a shorter last one; if that stands apart, it holds a digit, so that it is no word after the number.
     "account": r"\b[A-Z]{2}\d{2}(?:(?: ?[A-Z0-9]{4}){3,7}(?:[A-Z0-9]{1,3}| (?=[A-Z]*\d)[A-Z0-9]{1,3})?|(?: ?[A-Z0-9]{4}){2} ?[A-Z0-9]{3})\b",
     "security": r"\b\d{3}-\d{2}-\d{4}\b",
-    "name": rf"\b(?:{TITLES_F}|{TITLES_M})\.? \p{{Lu}}[\p{{L}}'\-]+(?: \p{{Lu}}[\p{{L}}'\-]+)?",
+    "name": rf"(?<![\p{{L}}\p{{N}}]){TITLES}++{NAME}(?: {NAME})?",
 }
 ANY = "|".join(f"(?:{pattern})" for pattern in PATTERNS.values())
 
@@ -91,19 +97,44 @@ def is_personal(entity: Column) -> Column:
     return ~entity.rlike(f"^(?:{PATTERNS['card']})$") | (F.right(entity, F.lit(1)) == _last_digit(_head(entity)))
 
 
-def _name(value: Column, key: Column) -> Column:
-    """The title and, for each name after it, another one; a given name ends as its gender asks."""
-    words = F.split(value, " ")
-    woman = value.rlike(rf"^(?:{TITLES_F})\b")
+def _name(value: Column, seed: Column) -> Column:
+    """Another name of five letters or more for a marked one; a given name ends as its gender asks."""
+    word = F.regexp_replace(F.regexp_replace(value, f"[{WOMAN}{MAN}{OTHER}]$", ""), "[àâäçèéêíîñóôöùúûü]", "e")
+    # Short names have too few others of their length.
+    word = F.concat(word, F.repeat(F.right(word, F.lit(1)), F.greatest(F.lit(0), 5 - F.length(word))))
+    cyrillic = word.rlike("[А-Яа-яЁё]")
+    ending = F.when(value.endswith(WOMAN), F.when(cyrillic, "а").otherwise("a"))
+    ending = ending.when(value.endswith(MAN), F.when(cyrillic, "н").otherwise("n")).otherwise("")
+    return F.concat(_like(word, seed), ending)
 
-    def other(word: Column, i: Column) -> Column:
-        drawn = _like(F.regexp_replace(word, "[àâäçèéêíîñóôöùúûü]", "e"), F.concat_ws("/", key, word))
-        cyrillic = word.rlike("[А-Яа-яЁё]")
-        ending = F.when(woman, F.when(cyrillic, "а").otherwise("a")).otherwise(F.when(cyrillic, "н").otherwise("n"))
-        given = (i == 1) & (F.size(words) == 3)
-        return F.when(i == 0, word).when(given, F.concat(drawn, ending)).otherwise(drawn)
 
-    return F.array_join(F.transform(words, other), " ")
+def _marked_names(found: Column) -> Column:
+    """The names after titles among the entities of a text, each with its mark."""
+
+    def names(entity: Column) -> Column:
+        title = F.regexp_extract(entity, f"^{TITLES}+", 0)
+        words = F.split(F.substring(entity, F.length(title) + 1, F.length(entity)), " ")
+        gender = F.when(title.rlike(rf"(?<!\p{{L}})(?:{TITLES_F})[. ]"), WOMAN)
+        gender = gender.when(title.rlike(rf"(?<!\p{{L}})(?:{TITLES_M})[. ]"), MAN).otherwise(OTHER)
+        return F.transform(words, lambda word, i: F.concat(word, F.when((i == 0) & (F.size(words) > 1), gender).otherwise(OTHER)))
+
+    titled = F.filter(found, lambda entity: entity.rlike(f"^(?:{PATTERNS['name']})$"))
+    return F.array_distinct(F.flatten(F.transform(titled, names)))
+
+
+def _pieces(entity: Column, names: Column) -> Column:
+    """What to replace in a match: the match itself, or each name in it, with the text before that."""
+    piece = lambda before, text, first: F.struct(before.alias("before"), text.alias("entity"), first.alias("first"))
+    title = F.regexp_extract(entity, f"^{TITLES}*", 0)
+    words = F.split(F.substring(entity, F.length(title) + 1, F.length(entity)), " ")
+
+    def named(word: Column, i: Column) -> Column:
+        # All mentions in a text share one mark, so they get the same stand-in.
+        marks = [(F.array_contains(names, F.concat(word, F.lit(mark))), F.concat(word, F.lit(mark))) for mark in (WOMAN, MAN)]
+        return piece(F.when(i == 0, title).otherwise(" "), _first(marks, F.concat(word, F.lit(OTHER))), i == 0)
+
+    is_name = (F.size(names) > 0) & entity.rlike(f"^{TITLES}*{NAME}(?: {NAME})*$")
+    return F.when(is_name, F.transform(words, named)).otherwise(F.array(piece(F.lit(""), entity, F.lit(True))))
 
 
 def stand_ins(entities: DataFrame, key: str) -> DataFrame:
@@ -124,7 +155,7 @@ def stand_ins(entities: DataFrame, key: str) -> DataFrame:
             (value.contains("@"), email),
             (is_a("address"), octets),
             (is_a("phone"), phone),
-            (is_a("name"), _name(value, F.concat_ws("/", secret, F.col("turn").cast("string")))),
+            (value.rlike(f"[{WOMAN}{MAN}{OTHER}]$"), _name(value, seed)),
             (value.rlike("^[0-9a-f]{32,}$") & (F.length(value) <= 8192), hexadecimal),
         ]
         head = _head(F.col("__drawn"))
@@ -136,7 +167,8 @@ def stand_ins(entities: DataFrame, key: str) -> DataFrame:
     while True:
         # The smallest entity keeps a stand-in that several drew, unless it occurs in the corpus.
         owners = found.groupBy("stand_in").agg(F.min("entity").alias("owner"))
-        owners = owners.join(found.select(F.col("entity").alias("stand_in")), "stand_in", "left_anti")
+        taken = F.regexp_replace("entity", f"[{WOMAN}{MAN}{OTHER}]$", "")
+        owners = owners.join(found.select(taken.alias("stand_in")), "stand_in", "left_anti")
         good = found.join(owners.select("stand_in", F.col("owner").alias("entity")), ["stand_in", "entity"], "left_semi")
         bad = found.join(good.select("entity"), "entity", "left_anti").checkpoint()
         if bad.isEmpty():
@@ -152,17 +184,31 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """
     checkpoint_root(docs.sparkSession)
     docs = docs.drop("n_entities")
-    found = F.regexp_extract_all("text", F.lit(ANY), F.lit(0))
     has_any = F.coalesce(F.col("text").rlike(ANY), F.lit(False))
+    # Names that follow a title are also looked for without one, in the same text.
+    names = F.array_distinct(F.transform("__names", lambda name: F.substring(name, F.lit(1), F.length(name) - 1)))
+    one = F.concat(F.lit(r"(?=\p{Lu})(?:"), F.array_join(names, "|"), F.lit(r")(?![\p{L}\p{N}])"))
+    further = F.concat(F.lit(ANY + r"|(?<![\p{L}\p{N}])"), one, F.lit("(?: "), one, F.lit(")*"))
+    pattern = F.when(F.size("__names") > 0, further).otherwise(ANY)
     # Only texts with personal data are written and shuffled.
-    marked = docs.where(has_any).withColumns({"__found": found, "__row": F.monotonically_increasing_id()}).checkpoint()
-    mentions = marked.select("__row", F.posexplode("__found").alias("at", "entity"))
+    marked = docs.where(has_any).withColumn("__found", F.regexp_extract_all("text", F.lit(ANY), F.lit(0)))
+    marked = marked.withColumn("__names", _marked_names(F.col("__found")))
+    again = F.when(F.size("__names") > 0, F.regexp_extract_all("text", pattern, F.lit(0))).otherwise(F.col("__found"))
+    marked = marked.withColumns({"__found": again, "__row": F.monotonically_increasing_id()}).checkpoint()
+    pieces = F.flatten(F.transform("__found", lambda entity, at: F.transform(
+        _pieces(entity, F.col("__names")), lambda piece: F.struct(at.alias("at"), piece.before.alias("before"), piece.entity.alias("entity"), piece.first.alias("first"))
+    )))
+    mentions = marked.select("__row", F.posexplode(pieces).alias("place", "piece")).select("__row", "place", "piece.*")
     known = stand_ins(mentions.select("entity").distinct().where(is_personal(F.col("entity"))), key)
     placed = mentions.join(known, "entity", "left").groupBy("__row")
-    new = F.struct("at", F.coalesce("stand_in", "entity").alias("text"))
-    placed = placed.agg(F.sort_array(F.collect_list(new)).alias("__new"), F.count("stand_in").alias("n_entities"))
-    between = F.split("text", ANY, -1)
-    text = F.array_join(F.transform(between, lambda part, i: F.concat(part, F.coalesce(F.get("__new", i).text, F.lit("")))), "")
-    changed = marked.join(placed, "__row").withColumn("text", text)
+    new = F.struct("place", "at", F.concat("before", F.coalesce("stand_in", "entity")).alias("text"))
+    n_entities = F.count(F.when(F.col("first"), F.col("stand_in"))).alias("n_entities")
+    placed = placed.agg(F.sort_array(F.collect_list(new)).alias("__new"), n_entities)
+    # Each piece brings along the text after the match before it.
+    between = F.col("__between")
+    fresh = lambda new, i: (i == 0) | (new.at != F.get("__new", i - 1).at)
+    parts = F.transform("__new", lambda new, i: F.concat(F.when(fresh(new, i), F.get(between, new.at)).otherwise(""), new.text))
+    text = F.concat(F.array_join(parts, ""), F.element_at(between, -1))
+    changed = marked.join(placed, "__row").withColumn("__between", F.split("text", pattern, -1)).withColumn("text", text)
     clean = docs.where(~has_any).withColumn("n_entities", F.lit(0).cast("long"))
     return clean.unionByName(changed.select(*docs.columns, "n_entities"))

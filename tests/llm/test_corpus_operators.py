@@ -271,6 +271,22 @@ def test_phones_and_accounts_of_many_countries_are_replaced(spark):
         assert r.doc_id >= len(numbers) or number[-4:] not in r.text
 
 
+def test_further_mentions_of_a_name_get_the_same_stand_in(spark):
+    # Made-up people.
+    texts = [
+        "John Smith came. Mr. John Smith left; Smith's car, Mr. Smith and John stayed. Smithson too.",
+        "Dr. Smith, Prof. Dr. Weber, M. Dupont et Frau Dr. Li. Li: Dupont?", "Smith and John are no titled names here.",
+    ]
+    table = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r for r in replace_personal_data(table, "key").collect()}
+    john, smith = re.match(r"(\w+) (\w+) came", found[0].text).groups()
+    assert not {john, smith} & {"John", "Smith"}
+    assert found[0].text == re.sub(r"\bSmith\b", smith, re.sub(r"\bJohn\b", john, texts[0])) and found[0].n_entities == 5
+    match = re.fullmatch(r"Dr\. (\w+), Prof\. Dr\. (\w+), M\. (\w+) et Frau Dr\. (\w+)\. (\w+): (\w+)\?", found[1].text)
+    assert match[1] == smith and match[4] == match[5] and match[3] == match[6]
+    assert not {"Weber", "Dupont", "Li"} & {*match.groups()} and found[2].text == texts[2]
+
+
 def test_site_quality_shrinks_small_sites(spark, none):
     good = "The old bridge crosses a quiet river near the market town. " * 3
     made = [(i, good if i % 4 or i < 40 else "x### | y&&& | z$$$ " * 9, "a" if i < 40 else "b" if i < 199 else "tiny", "en") for i in range(200)]
