@@ -25,6 +25,8 @@ END_ID = 0
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, ids binary"
 #: Pieces of one length are ranked in groups of about this many.
 RANK_GROUP = 500_000
+#: Bytes of text that a task tokenizes at once.
+SLICE_BYTES = 1 << 19
 
 
 @cache
@@ -73,7 +75,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 1024) ->
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _tokenizer_cache(definition.value)
-        for batch, texts in slices(batches, "text"):
+        for batch, texts in slices(batches, "text", SLICE_BYTES):
             starts, ends = _units(texts) if len(texts.data) else (np.zeros(0, np.int64),) * 2
             ids, counts = known.lookup(texts, starts, ends)
             unit_ends = np.concatenate([[0], np.cumsum(counts)])

@@ -25,7 +25,7 @@ MEASURES = 8
 
 def text_measures(texts: Texts) -> np.ndarray:
     """One row of MEASURES numbers per text."""
-    found = measure(texts, 0, 100, 1.0)
+    found, _ = measure(texts, 0, 100, 1.0)
     count = lambda flags: (s := np.concatenate([[0], np.cumsum(flags)]))[texts.offsets[1:]] - s[texts.offsets[:-1]]
     words, size = np.maximum(found["n_words"], 1), np.maximum(np.diff(texts.offsets), 1)
     data = texts.data

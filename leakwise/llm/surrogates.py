@@ -56,9 +56,18 @@ ALPHABETS = {
     "[A-Z]": "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
     "[а-яё]": "абвгдежзиклмнопрстуфхцчшэюя",
     "[А-ЯЁ]": "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЭЮЯ",
+    "[α-ωά-ώ]": "αβγδεζηθικλμνξοπρστυφχψω",
+    "[Α-ΩΆ-Ώ]": "ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΥΦΧΨΩ",
+    "[א-ת]": "אבגדהוזחטיכלמנסעפצקרשת",
+    "[ء-ي]": "ابتثجحخدذرزسشصضطظعغفقكلمنهوي",
+    r"\p{IsHan}": "大小中山水火木金土日月人口手目田力石花草",
     r"\p{Ll}": "àâäçèéêíîñóôöùúûü",
     r"\p{Lu}": "ÀÂÄÇÈÉÊÍÎÑÓÔÖÙÚÛÜ",
+    r"\p{L}": "abcdefghijklmnopqrstuvwxyz",
+    r"\p{N}": "0123456789",
 }
+#: After so many draws a stand-in is one sign longer, and again after as many more: short forms run out.
+DRAWS_BEFORE_GROWTH = 4
 
 
 def _first(cases: list[tuple[Column, Column]], otherwise: Column) -> Column:
@@ -97,11 +106,11 @@ def is_personal(entity: Column) -> Column:
     return ~entity.rlike(f"^(?:{PATTERNS['card']})$") | (F.right(entity, F.lit(1)) == _last_digit(_head(entity)))
 
 
-def _name(value: Column, seed: Column) -> Column:
+def _name(value: Column, seed: Column, growth: Column) -> Column:
     """Another name of five letters or more for a marked one; a given name ends as its gender asks."""
     word = F.regexp_replace(F.regexp_replace(value, f"[{WOMAN}{MAN}{OTHER}]$", ""), "[àâäçèéêíîñóôöùúûü]", "e")
     # Short names have too few others of their length.
-    word = F.concat(word, F.repeat(F.right(word, F.lit(1)), F.greatest(F.lit(0), 5 - F.length(word))))
+    word = F.concat(word, F.repeat(F.right(word, F.lit(1)), F.greatest(F.lit(0), 5 - F.length(word)) + growth))
     cyrillic = word.rlike("[А-Яа-яЁё]")
     ending = F.when(value.endswith(WOMAN), F.when(cyrillic, "а").otherwise("a"))
     ending = ending.when(value.endswith(MAN), F.when(cyrillic, "н").otherwise("n")).otherwise("")
@@ -145,22 +154,28 @@ def stand_ins(entities: DataFrame, key: str) -> DataFrame:
         value = F.col("entity")
         seed = F.sha2(F.concat_ws("/", secret, F.col("turn").cast("string"), value), 256)
         octets = F.array_join(F.transform(F.split(value, r"\."), lambda _, i: (F.pmod(_draw(seed, i), F.lit(254)) + 1).cast("string")), ".")
+        growth = F.floor(F.col("turn") / DRAWS_BEFORE_GROWTH).cast("int")
+        longer = F.repeat(F.right(value, F.lit(1)), growth)
         ending = F.regexp_extract(value, r"\.[^.@]+$", 0)
-        email = F.concat(_like(F.regexp_replace(value, r"\.[^.@]+$", ""), seed), ending)
+        letter = F.regexp_extract(F.concat(value, F.lit("a")), r"[\p{L}\p{N}]", 0)
+        email = F.concat(F.repeat(letter, growth), F.regexp_replace(value, r"\.[^.@]+$", ""))
+        email = F.concat(_like(email, seed), ending)
         prefix = r"^(?:(?:\+|00)\d{1,3}(?=\D)|1(?=\D)|\(?0[1-9]?)"
-        phone = F.concat(F.regexp_extract(value, prefix, 0), _like(F.regexp_replace(value, prefix, ""), seed))
+        phone = F.concat(F.regexp_extract(value, prefix, 0), _like(F.concat(F.regexp_replace(value, prefix, ""), longer), seed))
         hexadecimal = F.substring(F.repeat(F.sha2(seed, 512), 64), F.lit(1), F.length(value))
         is_a = lambda kind: value.rlike(f"^(?:{PATTERNS[kind]})$")
         kinds = [
             (value.contains("@"), email),
             (is_a("address"), octets),
             (is_a("phone"), phone),
-            (value.rlike(f"[{WOMAN}{MAN}{OTHER}]$"), _name(value, seed)),
+            (value.rlike(f"[{WOMAN}{MAN}{OTHER}]$"), _name(value, seed, growth)),
             (value.rlike("^[0-9a-f]{32,}$") & (F.length(value) <= 8192), hexadecimal),
         ]
         head = _head(F.col("__drawn"))
         card = F.concat(head, _last_digit(head))
-        rows = rows.withColumn("__drawn", _first(kinds, _like(value, seed)))
+        # Card numbers keep their length.
+        other = _like(F.when(is_a("card"), value).otherwise(F.concat(value, longer)), seed)
+        rows = rows.withColumn("__drawn", _first(kinds, other))
         return rows.select("entity", "turn", F.when(is_a("card"), card).otherwise(F.col("__drawn")).alias("stand_in"))
 
     found = draw(entities.select("entity", F.lit(0).alias("turn"))).checkpoint()
