@@ -30,7 +30,7 @@ SLICE_BYTES = 1 << 19
 
 
 @cache
-def _tokenizer_cache(definition: str) -> UnitCache:
+def bpe_cache(definition: str) -> UnitCache:
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
 
@@ -43,7 +43,7 @@ def _tokenizer_cache(definition: str) -> UnitCache:
     return UnitCache(encode)
 
 
-def _units(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+def bpe_spans(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     r"""Spans that byte-level BPE encodes on their own.
 
     Its split pattern starts a new token at a blank before a visible character and on both sides of
@@ -74,9 +74,9 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 1024) ->
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _tokenizer_cache(definition.value)
+        known = bpe_cache(definition.value)
         for batch, texts in slices(batches, "text", SLICE_BYTES):
-            starts, ends = _units(texts) if len(texts.data) else (np.zeros(0, np.int64),) * 2
+            starts, ends = bpe_spans(texts) if len(texts.data) else (np.zeros(0, np.int64),) * 2
             ids, counts = known.lookup(texts, starts, ends)
             unit_ends = np.concatenate([[0], np.cumsum(counts)])
             tokens = np.diff(unit_ends[np.searchsorted(starts, texts.offsets)])

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leakwise.llm import language_id as languages
-from leakwise.llm import packing, paragraph_sketch, sentencepiece_codec
+from leakwise.llm import packing, paragraph_sketch, sentencepiece_codec, simhash_components, token_alignment
 from leakwise.llm.language_model import score_documents
 from leakwise.llm.line_quality import judge_documents
 from leakwise.llm.near_duplicates import near_duplicate_classes
@@ -111,3 +111,20 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of each document from its text, its source as the site, and its language there as the section."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     return site_quality(read_documents(spark, data_dir), labels, F.col("source"), F.col("lang"))
+
+
+def fingerprint_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SimHash of each document's three-word shingles, and the group of documents within three bits of one another."""
+    found = simhash_components.simhash_components(read_documents(spark, data_dir))
+    return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how common its links are in the corpus."""
+    folder = os.environ["TOKENIZER_DIR"]
+    files = (os.path.join(folder, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    aligned = token_alignment.align(read_documents(spark, data_dir), *files)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    aligned = aligned.withColumn("groups_sha256", digest).drop("groups")
+    columns = ("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+    return token_alignment.with_link_counts(aligned).select(*columns)
