@@ -135,7 +135,8 @@ def spanning_links(group: np.ndarray) -> list[tuple[int, int]]:
         if not open_:
             open_, left = [left[0]], left[1:]
         one = open_.pop()
-        near = np.bitwise_count(left ^ one) <= MOST_APART
+        # Of a negative number, the ones of its absolute value would be counted.
+        near = np.bitwise_count((left ^ one).view(np.uint64)) <= MOST_APART
         links += [(one, other) for other in left[near]]
         open_ += [*left[near]]
         left = left[~near]

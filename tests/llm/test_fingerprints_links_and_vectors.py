@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from leakwise.llm import token_alignment
 from leakwise.llm.hard_negatives import mine_hard_negatives
-from leakwise.llm.simhash_components import fuzzy_keys, simhash_components
+from leakwise.llm.simhash_components import fuzzy_keys, simhash_components, spanning_links
 
 WORDS = ["river", "Stone", "market", "letter", "winter", "garden", "silver", "Window", "bridge", "candle", "träume", "日本"]
 ODD = [None, "", " \n\t ", "one", "A.", "two words", "x" * 5000, "a  b c\n\n  d ▁ é日 <|endoftext|>\n", "<s> 12 + 3\x00 = 15 ", "ab" * 900]
@@ -96,6 +96,12 @@ def test_fingerprints_within_three_bits_share_a_key():
     assert {i for i, key in zip(rows.tolist(), keys.tolist()) if (i, key) in known} == set(range(len(one)))
 
 
+def test_links_span_fingerprints_that_differ_in_the_highest_bit():
+    group = np.array([0, 1 << 63, 0b111, 1 << 63 | 0b11000, (1 << 64) - 1], np.uint64).view(np.int64)
+    joined = {frozenset((a, b)) for a, b in spanning_links(group)}
+    assert len(joined) == 3 and not any(-1 in pair for pair in joined)
+
+
 def test_large_groups_are_compared_in_blocks(spark, docs, monkeypatch):
     import leakwise.llm.simhash_components as module
 
