@@ -46,14 +46,15 @@ PUBLISHED_COLUMNS = (
 )
 
 
-def _write_manifest(spark: SparkSession, out_dir: str, names: list[str]) -> None:
+def write_manifest(spark: SparkSession, out_dir: str, names: list[str]) -> None:
+    """Write the list of finished outputs; an empty one marks an unfinished run."""
     rows = spark.createDataFrame([(n,) for n in names], "output string")
     rows.coalesce(1).write.mode("overwrite").json(f"{out_dir}/_MANIFEST")
 
 
 def run_batch(spark: SparkSession, data_dir: str, out_dir: str, cfg: JobConfig = DEFAULT) -> DataFrame:
     """Run every stage and return the published scored table (read back from `out_dir`)."""
-    _write_manifest(spark, out_dir, [])
+    write_manifest(spark, out_dir, [])
     raw = read_production_runs(spark, data_dir)
     clean_path, _ = publish_clean(raw, out_dir)
     clean = read_by_month(spark, clean_path, schema.PRODUCTION_RUNS)
@@ -82,7 +83,7 @@ def run_batch(spark: SparkSession, data_dir: str, out_dir: str, cfg: JobConfig =
         df.write.mode("overwrite").parquet(f"{out_dir}/reports/{name}")
 
     names = ["clean_runs", "quarantine", "scored_runs", "cascade_csv", *[f"reports/{n}" for n in outputs]]
-    _write_manifest(spark, out_dir, names)
+    write_manifest(spark, out_dir, names)
     return scored.select(*PUBLISHED_COLUMNS)
 
 
