@@ -82,7 +82,10 @@ def month_end_restatement(records: DataFrame, rates: LeakageRates = LeakageRates
     grid = months.select("month", F.explode(F.sequence("start", "last", F.expr("interval 1 month"))).alias("known_at"))
     so_far = Window.partitionBy("month").orderBy("known_at")
     figures = grid.join(changes.drop("start"), ["month", "known_at"], "left").select(
-        "month", "known_at", F.sum("runs").over(so_far).alias("runs"), sum0("leakage").over(so_far).alias("total_leakage")
+        "month",
+        "known_at",
+        F.sum("runs").over(so_far).alias("runs"),
+        F.coalesce(F.sum("leakage").over(so_far), F.lit(0.0)).alias("total_leakage"),
     )
     first = F.first("total_leakage").over(so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     return figures.where("runs > 0").withColumn("first_reported", first)

@@ -81,7 +81,7 @@ def refresh(spark: SparkSession, runs: DataFrame, out_dir: str, wanted: tuple[Re
     """Write the scored `runs`, the cascade rows and all reports, and return the reports' figures."""
     write_manifest(spark, out_dir, [])
     write_by_month(runs, f"{out_dir}/scored_runs")
-    runs = spark.read.parquet(f"{out_dir}/scored_runs")
+    runs = spark.read.schema(runs.schema).parquet(f"{out_dir}/scored_runs")
     cascade.compute_cascade(runs, cfg.cascade_rules).write.mode("overwrite").parquet(f"{out_dir}/cascade_rows")
 
     def publish(report: Report) -> DataFrame:
