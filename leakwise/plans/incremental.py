@@ -1,223 +1,150 @@
-"""Incremental jobs: apply the run log in daily batches to stored tables, resumably.
-
-A batch is every record written on one UTC day (by `recorded_at`). The store under `store_dir`
-keeps numbered snapshots:
-
-* `current/v=<k>`: per run, the stored version (the record with the latest `recorded_at` seen),
-  its first `recorded_at`, how many distinct versions arrived and when each was recorded;
-* `scores/v=<k>` (rescoring only): the priority scores of the current valid runs;
-* `applied/v=<k>`: the batch days that snapshot k took in, each with its number of records. It is
-  written last, so it commits
-  snapshot k; an interrupted step leaves no `applied` entry and is simply redone.
-
-Applying pending batches reads the newest committed snapshot, merges the pending days' records
-and writes snapshot k+1. A day in `applied` is skipped until the log holds more records of it; then
-the whole day is merged again. Merging a record twice changes nothing, so neither a replay, nor a
-stop and resume between batches, nor a day that arrives in parts loses or double counts a record.
+"""Incremental jobs: apply the run log to stored tables in daily batches, resumably.
+
+A batch is every record written on one UTC day (by `recorded_at`), or on a range of days when a backlog is
+loaded. The store under `store_dir` only grows:
+
+* `records/batch=<k>`: the records of batch k that were not stored before;
+* `merged/upto=<k>`: all records up to batch k in few files, written now and then;
+* `scores/batch=<k>` (rescoring only): the priority scores of the machine-product pairs that batch k touches;
+* `applied/batch=<k>`: the days of batch k with their numbers of new records. It is written last and commits the
+  batch; an interrupted one leaves no entry and is redone.
+
+A record is known by its run_id and recorded_at. Applying a day again adds only records that the store lacks,
+so a replay changes nothing, and a day that arrives in parts loses nothing. The current version of a run is
+its latest stored record, and the scores of a pair are those of the last batch that touched it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leakwise.config import JobConfig
 from leakwise.functions.columns import utc_day
-from leakwise.operators.ingest import is_valid, normalize
+from leakwise.operators.ingest import clean_runs
+from leakwise.operators.joins import join_dimension
 from leakwise.operators.leakage import with_leakage
 from leakwise.operators.priority import PAIR, SCORE_COLUMNS, with_priority
-from leakwise.operators.joins import join_dimension
-from leakwise.schema import RUN_COLUMNS
-from leakwise.session import work_dir
+from leakwise.plans.common import id_bounds
+from leakwise.schema import PRODUCTION_RUNS, RUN_COLUMNS
+from leakwise.session import checkpoint_root, work_dir
 from leakwise.sources.tables import read_production_runs
 
 DEFAULT = JobConfig()
-STORE_COLUMNS = (*RUN_COLUMNS, "first_recorded_at", "versions", "seen")
+VERSION = ("run_id", "recorded_at")
+APPLIED = "batch int, day date, records long"
+#: Batches after which the stored records are merged into few files.
+MERGE_EVERY = 24
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+def _finished(spark: SparkSession, folder: str) -> list[int]:
+    """Numbers of the completely written tables `<name>=<number>` below `folder`."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    tables = [status.getPath() for status in fs.listStatus(path)]
+    return sorted(int(t.getName().split("=")[1]) for t in tables if "=" in t.getName() and fs.exists(t.suffix("/_SUCCESS")))
 
 
-def committed_versions(spark: SparkSession, store_dir: str) -> list[int]:
-    """Snapshot numbers whose applied-days entry was written completely."""
-    p, fs = _fs(spark, f"{store_dir}/applied")
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(st.getPath().suffix("/_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
+def applied_days(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Batch number and number of new records for each day of the committed batches."""
+    paths = [f"{store_dir}/applied/batch={k}" for k in _finished(spark, f"{store_dir}/applied")]
+    return spark.read.schema(APPLIED).parquet(*paths) if paths else spark.createDataFrame([], APPLIED)
 
 
-def applied_days(spark: SparkSession, store_dir: str) -> DataFrame | None:
-    versions = committed_versions(spark, store_dir)
-    if not versions:
-        return None
-    paths = [f"{store_dir}/applied/v={v}" for v in versions]
-    return spark.read.schema("day date, records bigint").parquet(*paths).groupBy("day").agg(F.max("records").alias("records"))
-
-
-def batch_days(raw: DataFrame) -> DataFrame:
-    """The log with each record's batch day (UTC day of recorded_at)."""
-    return raw.withColumn("batch_day", utc_day(F.col("recorded_at")))
-
-
-def _newest_per_run(records: DataFrame) -> DataFrame:
-    """Per run: its newest record, earliest recorded_at and number of distinct recorded_at."""
-    w = Window.partitionBy("run_id")
-    newest = Window.partitionBy("run_id").orderBy(F.col("recorded_at").desc())
-    return (
-        records.withColumn("_first", F.min("recorded_at").over(w))
-        .withColumn("_seen", F.collect_set("recorded_at").over(w))
-        .withColumn("_n", F.row_number().over(newest))
-        .where(F.col("_n") == 1)
-        .select(
-            *RUN_COLUMNS,
-            F.col("_first").alias("first_recorded_at"),
-            F.size("_seen").cast("bigint").alias("versions"),
-            F.col("_seen").alias("seen"),
-        )
-    )
-
-
-def _merge(old: DataFrame | None, new: DataFrame) -> DataFrame:
-    """Stored versions after taking in `new` (one row per run); the later record wins."""
-    if old is None:
-        return new
-    o = old.select([F.col(c).alias(f"o_{c}") for c in STORE_COLUMNS])
-    n = new.select([F.col(c).alias(f"n_{c}") for c in STORE_COLUMNS])
-    j = o.join(n, F.col("o_run_id") == F.col("n_run_id"), "full_outer")
-    take_new = F.col("o_run_id").isNull() | (
-        F.col("n_run_id").isNotNull() & (F.col("n_recorded_at") > F.col("o_recorded_at"))
-    )
-    cols = [F.when(take_new, F.col(f"n_{c}")).otherwise(F.col(f"o_{c}")).alias(c) for c in RUN_COLUMNS]
-    first = F.least(F.col("o_first_recorded_at"), F.col("n_first_recorded_at")).alias("first_recorded_at")
-    # A run has a few versions at most.
-    seen = F.coalesce(F.array_union("o_seen", "n_seen"), F.col("o_seen"), F.col("n_seen"))
-    versions = F.size(seen).cast("bigint").alias("versions")
-    return j.select(*cols, first, versions, seen.alias("seen"), take_new.alias("_changed"), *[F.col(f"o_{p}") for p in PAIR])
-
-
-def _pending(spark: SparkSession, raw: DataFrame, store_dir: str, days: Sequence | None) -> DataFrame:
-    records = batch_days(raw)
-    if days is not None:
-        records = records.where(F.col("batch_day").isin(list(days)))
-    done = applied_days(spark, store_dir)
-    if done is not None:
-        sizes = records.groupBy("batch_day").agg(F.count("*").alias("_records"))
-        complete = (F.col("batch_day") == F.col("day")) & (F.col("_records") <= F.col("records"))
-        more = sizes.join(done, complete, "left_anti").select("batch_day")
-        records = join_dimension(records, more, "batch_day", "left_semi")
-    return records
-
-
-def apply_batches(
-    spark: SparkSession,
-    raw: DataFrame,
-    store_dir: str,
-    days: Sequence | None = None,
-    rescore: bool = False,
-    cfg: JobConfig = DEFAULT,
+def _records(spark: SparkSession, store_dir: str, last: int) -> DataFrame:
+    """Every stored record up to batch `last`."""
+    merged = max((k for k in _finished(spark, f"{store_dir}/merged") if k <= last), default=0)
+    paths = [f"{store_dir}/merged/upto={merged}"] if merged else []
+    paths += [f"{store_dir}/records/batch={k}" for k in range(merged + 1, last + 1)]
+    return spark.read.schema(PRODUCTION_RUNS).parquet(*paths) if paths else spark.createDataFrame([], PRODUCTION_RUNS)
+
+
+def batch_days(raw: DataFrame) -> list[dt.date]:
+    """The UTC days on which records of `raw` were written, in order."""
+    return [r.day for r in raw.select(utc_day(F.col("recorded_at")).alias("day")).distinct().orderBy("day").collect()]
+
+
+def apply_batch(
+    spark: SparkSession, raw: DataFrame, store_dir: str, first: dt.date, last: dt.date, rescore: bool = False, cfg: JobConfig = DEFAULT
 ) -> int | None:
-    """Apply the pending batches among `days` (all pending days when None).
+    """Merge the records of `raw` written from day `first` to day `last` as one batch; its number, or None if all are known."""
+    midnight = lambda day: F.lit(dt.datetime.combine(day, dt.time(), dt.timezone.utc))
+    # A range of recorded_at reaches the scans of the log and of the store.
+    written = (F.col("recorded_at") >= midnight(first)) & (F.col("recorded_at") < midnight(last + dt.timedelta(days=1)))
+    done = max(_finished(spark, f"{store_dir}/applied"), default=0)
+    path = f"{store_dir}/records/batch={done + 1}"
+    new = raw.where(written).select(*RUN_COLUMNS).dropDuplicates([*VERSION])
+    known = _records(spark, store_dir, done).where(written).select(*VERSION)
+    new.join(known, [*VERSION], "left_anti").select(*RUN_COLUMNS).write.mode("overwrite").parquet(path)
+    new = spark.read.schema(PRODUCTION_RUNS).parquet(path)
+    # One row per day.
+    days = new.groupBy(utc_day(F.col("recorded_at")).alias("day")).agg(F.count("*").alias("records")).collect()
+    if not days:
+        return None
+    done += 1
+    if rescore:
+        _rescore(_records(spark, store_dir, done), new, f"{store_dir}/scores/batch={done}", cfg)
+    if done % MERGE_EVERY == 0:
+        _records(spark, store_dir, done).hint("rebalance").write.mode("overwrite").parquet(f"{store_dir}/merged/upto={done}")
+    applied = spark.createDataFrame([(done, *day) for day in days], APPLIED)
+    applied.coalesce(1).write.mode("overwrite").parquet(f"{store_dir}/applied/batch={done}")
+    return done
 
-    Returns the new snapshot number, or None when nothing was pending.
-    """
-    versions = committed_versions(spark, store_dir)
-    prev = versions[-1] if versions else None
-    pending = _pending(spark, raw, store_dir, days).persist()
-    try:
-        new_days = pending.groupBy(F.col("batch_day").alias("day")).agg(F.count("*").alias("records"))
-        if new_days.limit(1).count() == 0:
-            return None
-        k = (prev or 0) + 1
-        old = spark.read.parquet(f"{store_dir}/current/v={prev}").select(*STORE_COLUMNS) if prev else None
-        merged = _merge(old, _newest_per_run(pending.drop("batch_day")))
-        if old is None:
-            merged = merged.withColumn("_changed", F.lit(True)).withColumns(
-                {f"o_{p}": F.lit(None).cast("bigint") for p in PAIR}
-            )
-        merged.write.mode("overwrite").parquet(f"{store_dir}/staging/v={k}")
-        staged = spark.read.parquet(f"{store_dir}/staging/v={k}")
-        staged.select(*STORE_COLUMNS).write.mode("overwrite").parquet(f"{store_dir}/current/v={k}")
-        if rescore:
-            _rescore(spark, staged, store_dir, prev, k, cfg)
-        new_days.write.mode("overwrite").parquet(f"{store_dir}/applied/v={k}")
-        return k
-    finally:
-        pending.unpersist()
-
-
-def _rescore(spark: SparkSession, staged: DataFrame, store_dir: str, prev: int | None, k: int, cfg: JobConfig) -> None:
-    """Rescore only the machine-product pairs whose runs changed in this step.
-
-    A pair's scores depend on that pair's runs alone, so the pairs of changed runs (before and
-    after the change) are recomputed from the stored current versions and all other pairs keep
-    their stored scores.
-    """
-    changed = staged.where(F.col("_changed"))
-    touched = (
-        changed.select(*PAIR)
-        .unionByName(changed.select(*[F.col(f"o_{p}").alias(p) for p in PAIR]))
-        .where(F.col("machine_id").isNotNull() & F.col("product_id").isNotNull())
-        .distinct()
-    )
-    current = normalize(staged.select(*RUN_COLUMNS)).where(is_valid())
-    affected = join_dimension(current, touched, list(PAIR), "left_semi")
-    rescored = with_priority(with_leakage(affected, cfg.rates), cfg.priority).select(*SCORE_COLUMNS, *PAIR)
-    if prev is not None:
-        kept = join_dimension(
-            spark.read.parquet(f"{store_dir}/scores/v={prev}"), touched, list(PAIR), "left_anti"
-        )
-        rescored = kept.unionByName(rescored)
-    rescored.write.mode("overwrite").parquet(f"{store_dir}/scores/v={k}")
 
+def apply_log(spark: SparkSession, raw: DataFrame, store_dir: str, daily: int, rescore: bool = False, cfg: JobConfig = DEFAULT) -> None:
+    """Load all but the last `daily` days of a log at once, and then each of those days as a batch of its own."""
+    days = batch_days(raw)
+    backlog, recent = days[: max(len(days) - daily, 0)], days[max(len(days) - daily, 0) :]
+    for first, last in [(backlog[0], backlog[-1])] * bool(backlog) + [(day, day) for day in recent]:
+        apply_batch(spark, raw, store_dir, first, last, rescore, cfg)
 
-def read_store(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The newest committed stored versions."""
-    k = committed_versions(spark, store_dir)[-1]
-    return spark.read.parquet(f"{store_dir}/current/v={k}")
 
+def _rescore(records: DataFrame, new: DataFrame, path: str, cfg: JobConfig) -> None:
+    """Score the machine-product pairs whose runs `new` records add, change, or move away.
 
-def read_scores(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The newest committed priority scores."""
-    k = committed_versions(spark, store_dir)[-1]
-    return spark.read.parquet(f"{store_dir}/scores/v={k}").select(*SCORE_COLUMNS)
+    A pair's scores depend on that pair's runs alone. A pair that has lost all its runs gets one row without
+    a run, which stands for its having none.
+    """
+    checkpoint_root(records.sparkSession)
+    named = F.col("machine_id").isNotNull() & F.col("product_id").isNotNull()
+    touched = join_dimension(records, new.select("run_id"), "run_id", "left_semi").where(named).select(*PAIR).distinct().checkpoint()
+    runs = join_dimension(records, touched, [*PAIR], "left_semi").select("run_id").distinct()
+    current = clean_runs(join_dimension(records, runs, "run_id", "left_semi"))
+    current = join_dimension(current, touched, [*PAIR], "left_semi")
+    scores = with_priority(with_leakage(current, cfg.rates), cfg.priority, *id_bounds(records)).select(*PAIR, *SCORE_COLUMNS)
+    touched.join(scores, [*PAIR], "left").write.mode("overwrite").parquet(path)
 
 
-def _day_chunks(raw: DataFrame, chunks: int) -> list[list]:
-    """The batch days split into `chunks` consecutive runs (the day list is small: one per day)."""
-    days = [r["d"] for r in batch_days(raw).select(F.col("batch_day").alias("d")).distinct().orderBy("d").collect()]
-    size = max(1, -(-len(days) // chunks))
-    return [days[i : i + size] for i in range(0, len(days), size)]
+def read_store(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The current version of every stored run, its first recorded_at, and how many versions arrived."""
+    run = Window.partitionBy("run_id")
+    records = _records(spark, store_dir, max(_finished(spark, f"{store_dir}/applied"), default=0))
+    versions = records.withColumns({"first_recorded_at": F.min("recorded_at").over(run), "versions": F.count("*").over(run)})
+    newest = F.row_number().over(run.orderBy(F.desc("recorded_at")))
+    return versions.withColumn("_newest", newest).where("_newest = 1").drop("_newest")
 
 
-def merge_run_corrections(spark: SparkSession, data_dir: str, chunks: int = 4) -> DataFrame:
-    """Apply the log day by day (in consecutive groups of days) and return the stored state.
+def read_scores(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The priority scores of all current valid runs, as of the last committed batch."""
+    last = max(_finished(spark, f"{store_dir}/applied"), default=0)
+    scores = spark.read.parquet(f"{store_dir}/scores").where(F.col("batch") <= last)
+    newest = scores.groupBy(*PAIR).agg(F.max("batch").alias("batch"))
+    return scores.join(newest, [*PAIR, "batch"], "left_semi").where("run_id is not null").select(*SCORE_COLUMNS)
 
-    The first group is applied twice to show that a replayed batch changes nothing.
-    """
+
+def merge_run_corrections(spark: SparkSession, data_dir: str, daily: int = 14) -> DataFrame:
+    """Load the log's backlog, merge its last `daily` days one by one, and return what is stored per run."""
     store_dir = work_dir(spark, "merge_run_corrections")
-    raw = read_production_runs(spark, data_dir)
-    groups = _day_chunks(raw, chunks)
-    for i, group in enumerate(groups):
-        apply_batches(spark, raw, store_dir, group)
-        if i == 0:
-            apply_batches(spark, raw, store_dir, group)
+    apply_log(spark, read_production_runs(spark, data_dir), store_dir, daily)
     return read_store(spark, store_dir).select("run_id", "recorded_at", "first_recorded_at", "versions")
 
 
-def incremental_priority_rescoring(spark: SparkSession, data_dir: str, chunks: int = 4) -> DataFrame:
-    """Apply the log in groups of days, rescoring affected pairs each time; return final scores."""
+def incremental_priority_rescoring(spark: SparkSession, data_dir: str, daily: int = 14) -> DataFrame:
+    """Score the log's backlog, then rescore what each of its last `daily` days changes, and return the final scores."""
     store_dir = work_dir(spark, "incremental_priority_rescoring")
-    raw = read_production_runs(spark, data_dir)
-    for group in _day_chunks(raw, chunks):
-        apply_batches(spark, raw, store_dir, group, rescore=True)
+    apply_log(spark, read_production_runs(spark, data_dir), store_dir, daily, rescore=True)
     return read_scores(spark, store_dir)

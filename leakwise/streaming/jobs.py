@@ -5,22 +5,19 @@ Every job has the same shape:
 1. `readStream` the record files with the declared schema (new files are picked up as they
    land; `maxFilesPerTrigger` bounds a micro-batch).
 2. Normalise labels, flag validity and compute leakage or cascade columns: narrow projections
-   that stay in the JVM.
-3. A keyed streaming state on run_id keeps each run's current version in the checkpointed state
-   store: a JVM streaming aggregation (`max_by` on recorded_at, update mode) for the run table
-   and cascade rows, and `applyInPandasWithState` for monthly totals, which need each run's
-   previous contribution to move it (`leakwise.streaming.state`).
-4. `foreachBatch` writes each micro-batch's changes to `changes/batch=<id>`, overwriting that
+   that stay in the JVM. Nothing is kept between micro-batches.
+3. `foreachBatch` writes each micro-batch's versions to `changes/batch=<id>`, overwriting that
    folder. A batch replayed after a crash rewrites the same folder, and the checkpoint records
    which batches are done, so a restart neither loses nor duplicates a change.
 
-The published table is the change log merged on read: the latest change per run_id, kept when
-valid. Late records need no watermark: a run's state lives until it is replaced.
+The published table is the change log merged on read: the latest version per run_id, kept when
+valid. Late records need no watermark, and no state grows with the number of runs.
 """
 
 from __future__ import annotations
 
-from pyspark import cloudpickle
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,16 +25,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from leakwise import schema
 from leakwise.config import JobConfig
+from leakwise.functions.columns import sum0
 from leakwise.operators.cascade import CASCADE_COLUMNS, indirect_loss
-from leakwise.operators.ingest import is_valid, normalize, rule_checks
+from leakwise.operators.ingest import broken_rules, is_valid, normalize
 from leakwise.operators.leakage import with_leakage
 from leakwise.schema import RUN_COLUMNS
-from leakwise.streaming import state as _state
-from leakwise.streaming.state import MONTH_DELTA, MONTH_STATE, month_deltas
-
-# The state functions travel to the Python workers by value, so executors need no installed copy
-# of this package.
-cloudpickle.register_pickle_by_value(_state)
 
 DEFAULT = JobConfig()
 
@@ -59,43 +51,31 @@ def _with_valid(s: T.StructType) -> T.StructType:
     return T.StructType([*s.fields, T.StructField("is_valid", T.BooleanType())])
 
 
-def _batch_writer(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
-
-    return write
+def _start(changes: DataFrame, name: str, available_now: bool, out_dir: str, then: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
+    """Write each micro-batch of `changes` below `out_dir`; `then` gets the written rows."""
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        path = f"{out_dir}/changes/batch={batch_id}"
+        batch.write.mode("overwrite").parquet(path)
+        if then:
+            then(batch.sparkSession.read.schema(batch.schema).parquet(path), batch_id)
 
-def _start(
-    changes: DataFrame, out_dir: str, name: str, available_now: bool, mode: str = "append"
-) -> StreamingQuery:
     writer = (
         changes.writeStream.queryName(f"{name}_{abs(hash(out_dir)) % 10**8}")
-        .foreachBatch(_batch_writer(f"{out_dir}/changes"))
+        .foreachBatch(write)
         .option("checkpointLocation", f"{out_dir}/checkpoint")
-        .outputMode(mode)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
-def _versions(flagged: DataFrame) -> DataFrame:
-    """Per run touched by a micro-batch, its current version so far (latest recorded_at).
-
-    A streaming aggregation in update mode: the state store keeps one row per run and the
-    aggregate runs in the JVM. Records equal in run_id and recorded_at are identical, so ties
-    cannot change the chosen row.
-    """
-    cols = [c for c in flagged.columns if c != "run_id"]
-    latest = F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("recorded_at"))
-    return flagged.groupBy("run_id").agg(latest.alias("_v")).select("run_id", *[F.col(f"_v.{c}") for c in cols])
+def start_run_ingest(stream: DataFrame, out_dir: str, available_now: bool = True) -> StreamingQuery:
+    """Keep the current-runs table and its quarantine under `out_dir` up to date from a run-log stream."""
 
+    def set_aside(versions: DataFrame, batch_id: int) -> None:
+        broken_rules(versions.where(~F.col("is_valid"))).write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}")
 
-def start_run_ingest(
-    stream: DataFrame, out_dir: str, available_now: bool = True
-) -> StreamingQuery:
-    """Keep the current-runs table under `out_dir` up to date from a run-log stream."""
-    return _start(_versions(_flagged(stream)), out_dir, "run_ingest", available_now, "update")
+    return _start(_flagged(stream), "run_ingest", available_now, out_dir, set_aside)
 
 
 CASCADE_STREAM = T.StructType(
@@ -125,7 +105,10 @@ def start_cascade_impacts(
         "downtime_reason",
         "is_valid",
     )
-    return _start(_versions(rows), out_dir, "cascade_impacts", available_now, "update")
+    return _start(rows, "cascade_impacts", available_now, out_dir)
+
+
+MONTH_STREAM = "run_id long, recorded_at timestamp, month string, total_leakage double, is_valid boolean"
 
 
 def start_monthly_leakage(
@@ -133,20 +116,10 @@ def start_monthly_leakage(
 ) -> StreamingQuery:
     """Keep monthly leakage totals under `out_dir` up to date from a run-log stream.
 
-    Each change of a run moves its contribution: the old version's month loses it and the new
-    version's month gains it, so corrections replace and repeats add nothing.
+    A correction replaces its run's share, in another month if need be, once months are totalled.
     """
-    leak = with_leakage(_flagged(stream), cfg.rates).select(
-        "run_id", "recorded_at", "month", "total_leakage", "is_valid"
-    )
-    deltas = leak.groupBy("run_id").applyInPandasWithState(
-        month_deltas,
-        outputStructType=MONTH_DELTA,
-        stateStructType=MONTH_STATE,
-        outputMode="append",
-        timeoutConf="NoTimeout",
-    )
-    return _start(deltas, out_dir, "monthly_leakage", available_now)
+    leak = with_leakage(_flagged(stream), cfg.rates)
+    return _start(leak.select("run_id", "recorded_at", "month", "total_leakage", "is_valid"), "monthly_leakage", available_now, out_dir)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -155,8 +128,8 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jvm_path)
 
 
-def _changes(spark: SparkSession, out_dir: str, s: T.StructType) -> DataFrame:
-    path = f"{out_dir}/changes"
+def _changes(spark: SparkSession, out_dir: str, s: T.StructType | str, table: str = "changes") -> DataFrame:
+    path = f"{out_dir}/{table}"
     if not _exists(spark, path):
         return spark.createDataFrame([], s)
     return spark.read.schema(s).option("recursiveFileLookup", "true").parquet(path)
@@ -174,10 +147,10 @@ def read_current_runs(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current versions maintained by `start_run_ingest` that break a rule, one row per rule."""
-    latest = _latest_change(_changes(spark, out_dir, _with_valid(schema.PRODUCTION_RUNS)))
-    rules = F.array_compact(F.array(*[F.when(b, F.lit(n)) for n, b in rule_checks()]))
-    return latest.where(~F.col("is_valid")).select("run_id", "recorded_at", F.explode(rules).alias("rule"))
+    """Current versions that `start_run_ingest` set aside, one row per rule that they break."""
+    latest = _latest_change(_changes(spark, out_dir, _with_valid(schema.PRODUCTION_RUNS)).select("run_id", "recorded_at"))
+    broken = _changes(spark, out_dir, "run_id long, recorded_at timestamp, rule string", "quarantine")
+    return broken.distinct().join(latest, ["run_id", "recorded_at"], "left_semi")
 
 
 def read_cascade_rows(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -188,10 +161,5 @@ def read_cascade_rows(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def read_monthly_leakage(spark: SparkSession, out_dir: str) -> DataFrame:
     """Monthly totals maintained by `start_monthly_leakage`: months that still have runs."""
-    deltas = _changes(spark, out_dir, MONTH_DELTA)
-    return (
-        deltas.groupBy("month")
-        .agg(F.sum("runs").alias("_runs"), F.coalesce(F.sum("leakage"), F.lit(0.0)).alias("total_leakage"))
-        .where(F.col("_runs") > 0)
-        .select("month", "total_leakage")
-    )
+    latest = _latest_change(_changes(spark, out_dir, MONTH_STREAM))
+    return latest.where(F.col("is_valid")).groupBy("month").agg(sum0("total_leakage").alias("total_leakage"))
