@@ -5,11 +5,9 @@ in a whole band meet in a bucket, and a link needs an exact weighted Jaccard sim
 shingles. Linked texts become one class.
 
 Every member of a bucket is compared with its leader, the member that shares most buckets with
-others. That joins most of a large group at a small cost per member. Buckets that still hold several
-classes are searched by how their members differ from the leader: of two similar texts in different
-classes, one is not similar to the leader, so some of its differences are in the other text too.
-Texts meet again on such a difference, which is rare among texts that only resemble the leader, and
-no link within a bucket is lost.
+others. That joins most of a large group at a small cost per member. The texts of buckets that still hold
+several classes are then compared in groups of bounded size, which return only the links that join classes.
+No link within a bucket is lost, and no list of all its pairs is made.
 """
 
 from __future__ import annotations
@@ -28,6 +26,8 @@ from leakwise.session import checkpoint_root
 
 #: 25 bands of 5 coordinates find a pair of similarity 0.8 with a probability above 0.9999.
 BANDS, BAND_ROWS = 25, 5
+#: Texts of one leader that are compared in one group; more are dealt out in pairs of blocks.
+BLOCK = 1024
 
 
 def _lists(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
@@ -86,30 +86,46 @@ def _unsettled(members: DataFrame, classes: DataFrame) -> DataFrame:
     return known.join(several.select("band"), "band").where("doc_id != leader").select("leader", "doc_id", "class").distinct()
 
 
-def _sharing_changes(texts: DataFrame, cells: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (a, b) of `texts` (leader, doc_id, class) that can be similar, in different classes of one leader.
-
-    Similar texts of m and n cells differ in at most (m + n)(1 - s)/(1 + s) cells, and one text of n
-    cells has at most n(1 - s)/s that a similar one lacks or adds. So their first common change lies
-    among that many of each one's changes plus one, and enough changes must follow it in both.
+def _joining_links(classes: np.ndarray, cells: pa.ListArray, similarity: float) -> list[tuple[int, int]]:
+    """Places of similar texts whose links join all classes that similar texts connect: fewer links than texts."""
+    sizes = cells.value_lengths().to_numpy(zero_copy_only=False)
+    heads = np.cumsum(sizes) - sizes
+    _, codes = np.unique(cells.flatten().to_numpy(), return_inverse=True)
+    links, open_, left = [], [], np.ones(len(classes), bool)
+    while left.any():
+        if not open_:
+            open_ = [*np.flatnonzero(left & (classes == classes[left.argmax()]))]
+            left[open_] = False
+        one = open_.pop()
+        has = np.zeros(len(codes), np.int32)
+        has[codes[heads[one] : heads[one] + sizes[one]]] = 1
+        common = np.add.reduceat(has[codes], heads)
+        similar = np.flatnonzero(left & (common >= similarity * (sizes + sizes[one] - common)))
+        links += [(one, other) for other in similar]
+        joined = np.flatnonzero(left & np.isin(classes, classes[similar]))
+        left[joined] = False
+        open_ += [*joined]
+    return links
+
+
+def _links_between_classes(texts: DataFrame, cells: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of similar `texts` (leader, doc_id, class) of one leader that join all classes which similar ones connect.
+
+    The texts of a leader are compared in one group, or in one for every two blocks if there are many.
     """
-    both = texts.join(cells, "doc_id").join(cells.toDF("leader", "others"), "leader")
-    # What a text adds comes first, as few others add the same.
-    changes = F.concat(F.array_sort(F.array_except("cells", "others")), F.array_sort(F.array_except("others", "cells")))
-    both = both.select("leader", "doc_id", "class", F.size("cells").alias("n"), changes.alias("changes"))
-    most = F.floor(F.col("n") * ((1 - similarity) / similarity) + 1e-6).cast("int") + 1
-    keys = both.select("leader", "doc_id", "class", "n", F.size("changes").alias("changed"), F.posexplode(F.slice("changes", 1, most)).alias("at", "change"))
-    left, right = keys.alias("l"), keys.alias("r")
-    apart = (F.col("l.n") + F.col("r.n")) * ((1 - similarity) / (1 + similarity)) + 1e-6
-    rest = F.least(F.col("l.changed") - F.col("l.at"), F.col("r.changed") - F.col("r.at"))
-    met = (
-        (F.col("l.leader") == F.col("r.leader"))
-        & (F.col("l.change") == F.col("r.change"))
-        & (F.col("l.doc_id") < F.col("r.doc_id"))
-        & (F.col("l.class") != F.col("r.class"))
-        & (2 * rest >= F.col("l.changed") + F.col("r.changed") - apart)
-    )
-    return left.join(right, met).select(F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b")).distinct()
+
+    def compare(group: pa.Table) -> pa.Table:
+        group = group.combine_chunks()
+        columns = [group.column(name).combine_chunks() for name in ("doc_id", "class", "cells")]
+        ids = columns[0].to_numpy()
+        pairs = np.array(_joining_links(columns[1].to_numpy(), columns[2], similarity), np.int64).reshape(-1, 2)
+        return pa.table({"a": ids[pairs[:, 0]], "b": ids[pairs[:, 1]]})
+
+    sizes = texts.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    dealt = texts.join(sizes, "leader").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).where("block != other or blocks = 1")
+    dealt = dealt.select("leader", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "doc_id", "class")
+    return dealt.join(cells, "doc_id").groupBy("leader", "low", "high").applyInArrow(compare, "a long, b long")
 
 
 def _classes(members: DataFrame, cells: DataFrame, similarity: float) -> DataFrame:
@@ -122,7 +138,7 @@ def _classes(members: DataFrame, cells: DataFrame, similarity: float) -> DataFra
     links = _similar(pairs, cells, similarity).checkpoint()
     classes = connected_components(links)
     texts = _unsettled(members, classes).checkpoint()
-    found = _similar(_sharing_changes(texts, cells, similarity), cells, similarity).checkpoint()
+    found = _links_between_classes(texts, cells, similarity).checkpoint()
     return classes if found.isEmpty() else connected_components(links.union(found))
 
 
