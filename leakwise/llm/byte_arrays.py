@@ -1,7 +1,7 @@
 """Texts as flat byte arrays: words, lines and n-word windows of many documents at once in numpy.
 
 Operators that need every word of every document use these helpers inside `mapInArrow`. An Arrow
-batch is taken in slices of a few megabytes, so a task's memory does not depend on the batch size,
+batch is taken in slices of half a megabyte, so a task's memory does not depend on the batch size,
 only on its longest single text. All hashes are 64 bits wide and depend on the bytes alone: equal
 words or windows hash equally in every process.
 """
@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 #: The white space that separates words: blank, and tab to carriage return.
 IS_SPACE = np.zeros(256, bool)

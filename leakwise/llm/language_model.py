@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leakwise.llm.byte_arrays import Texts, rows_of, slices, span_hashes
+from leakwise.llm.byte_arrays import SLICE_BYTES, Texts, rows_of, slices, span_hashes
 from leakwise.session import checkpoint_root
 
 FREQUENT, ENDINGS = 223, 160
@@ -126,7 +126,7 @@ def count_words(docs: DataFrame) -> DataFrame:
     """word (64-bit hash), ending and n for every distinct token of the texts, the end included."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, texts in slices(batches, "text"):
+        for _, texts in slices(batches, "text", 4 * SLICE_BYTES):
             words, endings, _ = word_hashes(texts)
             words, first, counts = np.unique(words, return_index=True, return_counts=True)
             columns = (np.append(words, np.uint64(END_WORD)).view(np.int64), np.append(endings[first], -1), np.append(counts, len(texts)))
@@ -191,7 +191,7 @@ def _train_round(docs: DataFrame, weights: Weights, table, frequency: np.ndarray
     def steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, tokens = Weights.unpack(start.copy()), 0
         memory, random = [np.full_like(a, 1e-6) for a in own.arrays()], np.random.Generator(np.random.PCG64(5))
-        for _, texts in slices(batches, "text"):
+        for _, texts in slices(batches, "text", 4 * SLICE_BYTES):
             words, endings, per = word_hashes(texts)
             classes, _ = classes_of(table.value.find(words)[1], endings, per)
             nce_steps(own, classes, contexts(classes, per), frequency, rate, memory, random)
@@ -284,7 +284,7 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     model = context.broadcast(weights)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in slices(batches, "text"):
+        for batch, texts in slices(batches, "text", 4 * SLICE_BYTES):
             words, endings, per = word_hashes(texts)
             found, ranks = table.value.find(words)
             classes, at = classes_of(ranks, endings, per)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leakwise.llm import language_id as languages
-from leakwise.llm import packing, paragraph_sketch, sentencepiece_codec, simhash_components, token_alignment
+from leakwise.llm import packing, sentencepiece_codec, simhash_components, token_alignment
 from leakwise.llm.language_model import score_documents
 from leakwise.llm.line_quality import judge_documents
 from leakwise.llm.near_duplicates import near_duplicate_classes
@@ -83,25 +83,6 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_classes(read_documents(spark, data_dir))
 
 
-def paragraph_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprint of each document, of a version whose second half comes from the next one, and of that next one."""
-    docs = paragraph_sketch.with_next_text(read_documents(spark, data_dir))
-    n_chars = F.length("text")
-    replaced = F.floor(n_chars / 2).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), n_chars - replaced), F.substring("next_text", F.lit(1), replaced))
-    docs = docs.select("doc_id", n_chars.cast("long").alias("n_chars"), "text", "next_text", edited.alias("edited"))
-    docs = docs.withColumn("edited_sha256", F.sha2("edited", 256))
-    return paragraph_sketch.compare_versions(docs, ["edited", "next_text"]).select(
-        "doc_id",
-        "n_chars",
-        "edited_sha256",
-        "fingerprint",
-        "edited_fingerprint",
-        F.col("edited_likeness").alias("near_edited"),
-        F.col("next_text_likeness").alias("near_next"),
-    )
-
-
 def surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text with personal data replaced by keyed stand-ins."""
     return replace_personal_data(read_documents(spark, data_dir), surrogate_key(spark)).select("doc_id", "n_entities", "text")
