@@ -136,14 +136,14 @@ def read_scores(spark: SparkSession, store_dir: str) -> DataFrame:
     return scores.join(newest, [*PAIR, "batch"], "left_semi").where("run_id is not null").select(*SCORE_COLUMNS)
 
 
-def merge_run_corrections(spark: SparkSession, data_dir: str, daily: int = 14) -> DataFrame:
+def merge_run_corrections(spark: SparkSession, data_dir: str, daily: int = 5) -> DataFrame:
     """Load the log's backlog, merge its last `daily` days one by one, and return what is stored per run."""
     store_dir = work_dir(spark, "merge_run_corrections")
     apply_log(spark, read_production_runs(spark, data_dir), store_dir, daily)
     return read_store(spark, store_dir).select("run_id", "recorded_at", "first_recorded_at", "versions")
 
 
-def incremental_priority_rescoring(spark: SparkSession, data_dir: str, daily: int = 14) -> DataFrame:
+def incremental_priority_rescoring(spark: SparkSession, data_dir: str, daily: int = 5) -> DataFrame:
     """Score the log's backlog, then rescore what each of its last `daily` days changes, and return the final scores."""
     store_dir = work_dir(spark, "incremental_priority_rescoring")
     apply_log(spark, read_production_runs(spark, data_dir), store_dir, daily, rescore=True)
