@@ -14,13 +14,16 @@ Both depend on a run only through its (pair, day), so the job builds one statist
     slope = (T - (n - 1) / 2 * sum(y)) / (n * (n^2 - 1) / 12)
 
 T needs each run's rank by run_id inside the window, which changes with every cutoff. It is
-assembled without sorting any pair: write r = run_id - min(run_id) in binary. Two runs with
-r_i < r_j first differ at exactly one bit b, where they share `block = r >> (b + 1)` and r_i has
-bit b clear and r_j has it set. So T over a window = sum over (b, block) of
-[count of bit-clear runs] x [leakage of bit-set runs], both restricted to the window. Each run is
-expanded into one row per bit level, then aggregated by (pair, bit, block, day) before any window
-runs. Every window partition therefore holds at most one row per day, however many runs a pair
-has, and the hot pair of a hot machine never lands whole in one task.
+assembled from counts per day. Number the runs of a pair 0, 1, 2, ... by run_id. Two of them first
+differ at exactly one bit b of that number, where they share `block = number >> (b + 1)` and the
+earlier one has bit b clear and the later one has it set. So T over a window = sum over (b, block)
+of [count of bit-clear runs] x [leakage of bit-set runs], both restricted to the window.
+
+A pair may hold a large share of all runs, so it is numbered in two steps. The range of run_id is
+cut into `ID_SPANS` equal spans. Runs are first numbered inside their pair and span, which takes one
+shuffle of the runs, and summed to one row per (pair, span, day). Those rows go to their pair in a
+second shuffle, where the spans are numbered in turn. Rows are multiplied by bit level only after a
+shuffle, in the task that sums them, and by no more levels than the pair's own runs need.
 """
 
 from __future__ import annotations
@@ -32,15 +35,12 @@ from leakwise.config import PRIORITY_LEVELS, PriorityConfig
 from leakwise.functions.columns import nan_to_null
 
 PAIR = ("machine_id", "product_id")
+#: Equal parts of the range of run_id. One pair has at most so many rows a day in the second step,
+#: and in the first a task gets at most one part's runs of a pair at a time.
+ID_SPANS = 4096
 _UNBOUNDED = Window.unboundedPreceding
 
 
-def _bit_levels(floor: Column, ceiling: Column) -> Column:
-    """Array 0..L-1 where L is the bit length of ceiling - floor (at least one level)."""
-    length = F.greatest(F.length(F.bin(ceiling - floor)), F.lit(1))
-    return F.sequence(F.lit(0), length - 1)
-
-
 def _id_bounds(runs: DataFrame, floor: Column | None, ceiling: Column | None):
     if floor is None or ceiling is None:
         bounds = runs.agg(F.struct(F.min("run_id").alias("lo"), F.max("run_id").alias("hi"))).scalar()
@@ -49,41 +49,60 @@ def _id_bounds(runs: DataFrame, floor: Column | None, ceiling: Column | None):
     return floor, ceiling
 
 
-def _bit_blocks(base: DataFrame, floor: Column, ceiling: Column, count_nulls: bool) -> DataFrame:
-    """Per (pair, bit, block, day): count of bit-clear runs and leakage of bit-set runs.
+def _sum_ordered(rows: DataFrame, group: list[str], order: str, mode: str) -> DataFrame:
+    """Sum `rows` to one per (group, day), adding to `dt` the products of rows in different places.
 
-    `base` has the pair, run_id, day and leak. Null leakage counts as 0 and, when `count_nulls`
-    is set, still takes a position. The same aggregate carries each day's run count, non-null
-    count and leakage sum (read from bit level 0, where every run appears exactly once), so the
-    per-day statistics need no second pass over the runs. The aggregate is hash-based with a
-    map-side partial step, so the expansion by bit level collapses before it is shuffled.
+    Places follow `order` inside each group; rows that are equal in it share one. `rows` has day,
+    n_all (runs), n_day (runs with leakage), sy (their leakage), taken (runs that hold a position)
+    and dt, the products counted so far. A product is the earlier row's `taken` times the later
+    one's `sy`. In lookahead mode it counts for the older of the two days; in trailing mode only
+    products within a day are added, as whole days are put in order afterwards.
     """
-    rel = F.col("run_id") - floor
-    exploded = base.select(
-        *PAIR,
-        "day",
-        "leak",
-        rel.alias("_r"),
-        F.explode(_bit_levels(floor, ceiling)).alias("bit"),
+    inside = Window.partitionBy(*group)
+    placed = rows.withColumn("_place", F.dense_rank().over(inside.orderBy(order)) - 1)
+    placed = placed.withColumn("_levels", F.length(F.bin(F.max("_place").over(inside))))
+    placed = placed.withColumn("_bit", F.explode(F.sequence(F.lit(0), F.col("_levels") - 1)))
+    later = F.expr("((_place >> _bit) & 1) = 1")
+    # Every row has a bit 0, so the plain sums are taken there.
+    once = [F.sum(F.when(F.col("_bit") == 0, F.col(c))).alias(c) for c in ("n_all", "n_day", "sy", "dt")]
+    blocks = placed.groupBy(*group, "_bit", F.expr("_place >> (_bit + 1)").alias("_block"), "day").agg(
+        F.sum(F.when(later, 0).otherwise(F.col("taken"))).alias("c0"),
+        F.sum(F.when(later, F.col("sy")).otherwise(0.0)).alias("s1"),
+        *once,
     )
-    hi = F.expr("((_r >> bit) & 1) = 1")
-    counted = F.lit(True) if count_nulls else F.col("leak").isNotNull()
-    return exploded.groupBy(*PAIR, "bit", F.expr("_r >> (bit + 1)").alias("block"), "day").agg(
-        F.count_if(~hi & counted).alias("c0"),
-        F.sum(F.when(hi, F.coalesce(F.col("leak"), F.lit(0.0))).otherwise(F.lit(0.0))).alias("s1"),
-        F.count("*").alias("n_all"),
-        F.count("leak").alias("n_day"),
-        F.coalesce(F.sum("leak"), F.lit(0.0)).alias("sy_day"),
+    if mode == "lookahead":
+        # Newest day first: running sums give the earlier runs on or after each day and the later
+        # runs' leakage strictly after it.
+        newest = Window.partitionBy(*group, "_bit", "_block").orderBy(F.desc("day"))
+        c0_ge = F.sum("c0").over(newest.rowsBetween(_UNBOUNDED, 0))
+        s1_gt = F.coalesce(F.sum("s1").over(newest.rowsBetween(_UNBOUNDED, -1)), F.lit(0.0))
+        products = F.col("s1") * c0_ge + F.col("c0") * s1_gt
+    else:
+        products = F.col("c0") * F.col("s1")
+    summed = blocks.withColumn("_products", products).groupBy(*group, "day")
+    return summed.agg(
+        *(F.sum(c).alias(c) for c in ("n_all", "n_day", "sy")),
+        (F.sum("_products") + F.sum("dt")).alias("dt"),
     )
 
 
-def _day_totals(bit0: Column) -> list[Column]:
-    """Per-day run count, non-null count and leakage sum, taken from the bit-0 rows."""
-    return [
-        F.sum(F.when(bit0, F.col("n_all"))).alias("n_all"),
-        F.sum(F.when(bit0, F.col("n_day"))).alias("n_day"),
-        F.sum(F.when(bit0, F.col("sy_day"))).alias("sy_day"),
-    ]
+def _day_sums(runs: DataFrame, floor: Column, ceiling: Column, mode: str) -> DataFrame:
+    """Per (pair, day): n_all, n_day, sy and dt, as `_sum_ordered` gives them."""
+    taken = F.col("n_all") if mode == "lookahead" else F.col("n_day")
+    leak = nan_to_null(F.col("total_leakage"))
+    width = F.floor((ceiling - floor) / ID_SPANS) + 1
+    rows = runs.select(
+        *PAIR,
+        "run_id",
+        F.unix_date("date").alias("day"),
+        F.floor((F.col("run_id") - floor) / width).alias("span"),
+        F.lit(1).cast("long").alias("n_all"),
+        leak.isNotNull().cast("long").alias("n_day"),
+        F.coalesce(leak, F.lit(0.0)).alias("sy"),
+        F.lit(0.0).alias("dt"),
+    )
+    spans = _sum_ordered(rows.withColumn("taken", taken), [*PAIR, "span"], "run_id", mode)
+    return _sum_ordered(spans.withColumn("taken", taken), list(PAIR), "span", mode)
 
 
 def _slope(t: Column, n: Column, sy: Column) -> Column:
@@ -109,28 +128,10 @@ def trend_stats(
         raise ValueError(f"unknown trend mode {mode!r}")
     floor, ceiling = _id_bounds(runs, id_floor, id_ceiling)
     days = cfg.trend_days
-    base = runs.select(
-        *PAIR,
-        "run_id",
-        F.unix_date("date").alias("day"),
-        nan_to_null(F.col("total_leakage")).alias("leak"),
-    )
+    stats = _day_sums(runs, floor, ceiling, mode)
     pair_w = Window.partitionBy(*PAIR)
-    bit0 = F.col("bit") == 0
 
     if mode == "lookahead":
-        blocks = _bit_blocks(base, floor, ceiling, count_nulls=True)
-        # Newest day first: running sums give the bit-clear count on or after each day and the
-        # bit-set leakage strictly after it; their products add the pairs whose older run is on
-        # this day.
-        w = Window.partitionBy(*PAIR, "bit", "block").orderBy(F.desc("day"))
-        c0_ge = F.sum("c0").over(w.rowsBetween(_UNBOUNDED, 0))
-        s1_gt = F.coalesce(F.sum("s1").over(w.rowsBetween(_UNBOUNDED, -1)), F.lit(0.0))
-        stats = (
-            blocks.withColumn("dt", F.col("s1") * c0_ge + F.col("c0") * s1_gt)
-            .groupBy(*PAIR, "day")
-            .agg(F.sum("dt").alias("dt"), *_day_totals(bit0))
-        )
         # Cutoff day - 90 onward: in ascending -day order that is everything up to -day + 90.
         win = Window.partitionBy(*PAIR).orderBy(F.col("_neg")).rangeBetween(_UNBOUNDED, days)
         stats = stats.withColumn("_neg", -F.col("day")).select(
@@ -138,7 +139,7 @@ def trend_stats(
             "day",
             F.sum("n_all").over(win).alias("trend_n"),
             F.sum(F.col("n_all") - F.col("n_day")).over(win).alias("_nulls"),
-            F.sum("sy_day").over(win).alias("_sy"),
+            F.sum("sy").over(win).alias("_sy"),
             F.sum("dt").over(win).alias("_t"),
             F.sum("n_all").over(pair_w).alias("pair_runs"),
         )
@@ -146,21 +147,15 @@ def trend_stats(
         slope = F.when(ok, _slope(F.col("_t"), F.col("trend_n"), F.col("_sy")))
         return stats.select(*PAIR, "day", "trend_n", slope.alias("trend_slope"), "pair_runs")
 
-    # Trailing: runs with null leakage are left out; same-day runs are ordered by run_id, and
-    # the same-day part of sum(x * y) is sum over blocks of c0 x s1.
-    stats = (
-        _bit_blocks(base, floor, ceiling, count_nulls=False)
-        .groupBy(*PAIR, "day")
-        .agg(F.sum(F.col("c0") * F.col("s1")).alias("w_day"), *_day_totals(bit0))
-    )
+    # Trailing: runs with null leakage are left out; those of earlier days come first.
     asc = Window.partitionBy(*PAIR).orderBy("day")
     stats = stats.withColumn(
         "_before", F.coalesce(F.sum("n_day").over(asc.rowsBetween(_UNBOUNDED, -1)), F.lit(0))
-    ).withColumn("_a", F.col("sy_day") * F.col("_before"))
+    ).withColumn("_a", F.col("sy") * F.col("_before"))
     win = asc.rangeBetween(-days, 0)
     n = F.sum("n_day").over(win)
-    sy = F.sum("sy_day").over(win)
-    sxy = F.sum("_a").over(win) - F.min("_before").over(win) * sy + F.sum("w_day").over(win)
+    sy = F.sum("sy").over(win)
+    sxy = F.sum("_a").over(win) - F.min("_before").over(win) * sy + F.sum("dt").over(win)
     stats = stats.select(
         *PAIR,
         "day",

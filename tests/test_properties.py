@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from leakwise.functions.ranking import average_rank, position
+from leakwise.operators import priority
 from leakwise.operators.priority import trend_stats
 
 DAY0 = dt.date(2025, 1, 1)
@@ -52,8 +53,9 @@ def brute(pdf: pd.DataFrame, mode: str) -> dict:
 
 
 @pytest.mark.parametrize("mode", ["lookahead", "trailing"])
-@pytest.mark.parametrize("seed,null_share", [(1, 0.0), (2, 0.02)])
-def test_trend_matches_least_squares(spark, mode, seed, null_share):
+@pytest.mark.parametrize("seed,null_share,spans", [(1, 0.0, 4096), (2, 0.02, 4096), (3, 0.0, 7), (4, 0.02, 1)])
+def test_trend_matches_least_squares(spark, monkeypatch, mode, seed, null_share, spans):
+    monkeypatch.setattr(priority, "ID_SPANS", spans)
     pdf = random_runs(seed, null_share=null_share)
     df = spark.createDataFrame(pdf, "run_id long, machine_id long, product_id long, date date, total_leakage double")
     # pandas hands NaN over as NaN; missing leakage is null in the run table.
