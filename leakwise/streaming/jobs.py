@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from leakwise import schema
 from leakwise.config import JobConfig
 from leakwise.functions.columns import sum0
+from leakwise.operators.breakdown_alerts import HOURS, breakdown_alerts, breakdown_hours
 from leakwise.operators.cascade import CASCADE_COLUMNS, indirect_loss
 from leakwise.operators.ingest import broken_rules, is_valid, normalize
 from leakwise.operators.leakage import with_leakage
@@ -122,6 +123,38 @@ def start_monthly_leakage(
     return _start(leak.select("run_id", "recorded_at", "month", "total_leakage", "is_valid"), "monthly_leakage", available_now, out_dir)
 
 
+BREAKDOWN_STREAM = f"run_id long, recorded_at timestamp, machine_id long, date date, breakdown_hrs {HOURS}"
+WARNINGS = "machine_id long, date date, alert_at timestamp, alert_hrs double, batch long"
+
+
+def start_breakdown_alerts(
+    stream: DataFrame, out_dir: str, limit_hrs: float = 4.0, available_now: bool = True
+) -> StreamingQuery:
+    """Warn of each machine and date whose breakdown hours reach `limit_hrs`, from a run-log stream.
+
+    Each micro-batch writes its new warnings below `out_dir`, once per machine and date; read them with
+    `read_warnings`. A warning rests on the records that had arrived by then. `read_breakdown_alerts`
+    gives the alerts that follow from all records, in whatever order they arrived.
+    """
+
+    def warn(versions: DataFrame, batch_id: int) -> None:
+        spark = versions.sparkSession
+        touched = versions.where("breakdown_hrs > 0").select("machine_id", "date").distinct()
+        # A run is recorded on its day at the earliest, so files with older records only are skipped.
+        oldest = versions.where("breakdown_hrs > 0").agg(F.date_sub(F.min("date"), 1)).first()[0]
+        log = _changes(spark, out_dir, BREAKDOWN_STREAM).where(F.col("recorded_at") >= F.lit(oldest).cast("timestamp"))
+        runs = log.join(touched, ["machine_id", "date"], "left_semi").select("run_id").distinct()
+        found = breakdown_alerts(log.join(runs, "run_id", "left_semi"), limit_hrs).drop("final_hrs")
+        new = found.join(touched, ["machine_id", "date"], "left_semi")
+        # A batch that is repeated after a crash writes the same warnings again, in the same place.
+        earlier = read_warnings(spark, out_dir).where(F.col("batch") < batch_id)
+        new = new.join(earlier, ["machine_id", "date"], "left_anti")
+        new.write.mode("overwrite").parquet(f"{out_dir}/warnings/batch={batch_id}")
+
+    rows = _flagged(stream).select("run_id", "recorded_at", "machine_id", "date", breakdown_hours().alias("breakdown_hrs"))
+    return _start(rows, "breakdown_alerts", available_now, out_dir, warn)
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -163,3 +196,14 @@ def read_monthly_leakage(spark: SparkSession, out_dir: str) -> DataFrame:
     """Monthly totals maintained by `start_monthly_leakage`: months that still have runs."""
     latest = _latest_change(_changes(spark, out_dir, MONTH_STREAM))
     return latest.where(F.col("is_valid")).groupBy("month").agg(sum0("total_leakage").alias("total_leakage"))
+
+
+def read_warnings(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The warnings that `start_breakdown_alerts` gave, with the micro-batch that gave each."""
+    path = f"{out_dir}/warnings"
+    return spark.read.schema(WARNINGS).parquet(path) if _exists(spark, path) else spark.createDataFrame([], WARNINGS)
+
+
+def read_breakdown_alerts(spark: SparkSession, out_dir: str, limit_hrs: float = 4.0) -> DataFrame:
+    """The alerts that follow from all records seen by `start_breakdown_alerts`."""
+    return breakdown_alerts(_changes(spark, out_dir, BREAKDOWN_STREAM), limit_hrs)
