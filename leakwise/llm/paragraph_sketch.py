@@ -24,6 +24,9 @@ PASSES = 10
 #: Digests that a small table of a larger one gets on average.
 LOAD = 6
 
+#: Neighbouring ids whose documents are brought together.
+SPAN = 64
+
 #: One bit for each cell of a small table.
 BITS = [1 << cell for cell in range(ROWS * ROW_CELLS)]
 
@@ -129,29 +132,40 @@ def fingerprint(cells: Column) -> Column:
     return F.array_join(F.transform(cells, lambda c: F.concat_ws(".", F.hex(c.n), F.hex(c.key), F.hex(c.check))), " ")
 
 
-def with_next_text(docs: DataFrame) -> DataFrame:
-    """doc_id, text and next_text, that of the next smaller doc_id; after the smallest comes the largest.
-
-    Null texts become empty. A row without a doc_id has an empty next text. If the next doc_id has
-    several rows, there is one result for each.
-    """
-    checkpoint_root(docs.sparkSession)
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    ids = docs.where("doc_id is not null").select("doc_id").distinct().orderBy(F.desc("doc_id"))
+def _readers(spans: DataFrame) -> DataFrame:
+    """For each span, the `reader` whose smallest document comes just before the span's largest; the last one's is the first."""
+    checkpoint_root(spans.sparkSession)
     # Rows are numbered within each sorted partition; what lies before a partition is added.
-    ids = ids.withColumn("at", F.monotonically_increasing_id()).checkpoint()
+    spans = spans.distinct().orderBy(F.desc("span")).withColumn("at", F.monotonically_increasing_id()).checkpoint()
     part, place = F.expr("at >> 33").alias("part"), F.expr("at & ((1L << 33) - 1)")
-    sizes = ids.groupBy(part).count()
+    sizes = spans.groupBy(part).count()
     before = F.coalesce(F.sum("count").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     # One row per sorted partition.
     sizes = sizes.select("part", before.alias("before"), F.sum("count").over(Window.partitionBy()).alias("all"))
-    ranked = ids.select("doc_id", part, place.alias("place")).join(sizes, "part")
-    ranked = ranked.select("doc_id", (F.col("before") + F.col("place")).alias("rank"), "all")
-    after = ranked.select(F.col("doc_id").alias("next_id"), F.pmod(F.col("rank") - 1, F.col("all")).alias("rank"))
-    nexts = ranked.join(after, "rank").select("doc_id", "next_id")
-    others = docs.select(F.col("doc_id").alias("next_id"), F.col("text").alias("next_text"))
-    found = docs.join(nexts, "doc_id", "left").join(others, "next_id", "left")
-    return found.select("doc_id", "text", F.coalesce("next_text", F.lit("")).alias("next_text"))
+    ranked = spans.select("span", part, place.alias("place")).join(sizes, "part")
+    ranked = ranked.select("span", (F.col("before") + F.col("place")).alias("rank"), "all")
+    readers = ranked.select(F.col("span").alias("reader"), F.pmod(F.col("rank") + 1, F.col("all")).alias("rank"))
+    return ranked.join(readers, "rank").select("span", "reader")
+
+
+def with_next_text(docs: DataFrame) -> DataFrame:
+    """doc_id, text and next_text, that of the next smaller doc_id; after the smallest comes the largest.
+
+    Null texts become empty. A row without a doc_id has an empty next text. Of several rows with the
+    next doc_id, the greatest text counts. Texts are shuffled once, into spans of `SPAN` ids; only the
+    text of each span's largest id moves again, to the span that needs it.
+    """
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    span = F.floor(F.col("doc_id") / SPAN).alias("span")
+    known = docs.where("doc_id is not null")
+    dealt = known.select("doc_id", "text", span).repartition("span")
+    newest = F.max(F.struct("doc_id", "text"))
+    smaller = Window.partitionBy("span").orderBy("doc_id").rangeBetween(Window.unboundedPreceding, -1)
+    borders = dealt.groupBy("span").agg(newest.getField("text").alias("border")).join(_readers(known.select(span)), "span")
+    borders = borders.select(F.col("reader").alias("span"), "border")
+    found = dealt.withColumn("inside", newest.over(smaller).getField("text")).join(borders, "span", "left")
+    found = found.select("doc_id", "text", F.coalesce("inside", "border").alias("next_text"))
+    return found.unionByName(docs.where("doc_id is null").withColumn("next_text", F.lit("")))
 
 
 def compare_versions(pairs: DataFrame, versions: list[str]) -> DataFrame:

@@ -186,6 +186,20 @@ def test_next_text_goes_around(spark):
     assert found == {900: "five", 5: "", -2: "nine"}
 
 
+def test_next_text_over_many_ids(spark):
+    draw = random.Random(9)
+    ids = sorted(draw.sample(range(-3000, 3000), 700), reverse=True)
+    # One id has several rows, and one row has no id.
+    rows = [(i, f"text {i}") for i in ids] + [(ids[3], "a"), (ids[3], "zz"), (None, "lost")]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    found = [tuple(r) for r in paragraph_sketch.with_next_text(table).collect()]
+    best = {i: max(text for j, text in rows if j == i) for i in ids}
+    following = dict(zip(ids, ids[1:] + ids[:1]))
+    want = [(i, text, best[following[i]] if i is not None else "") for i, text in rows]
+    assert sorted(found, key=str) == sorted(want, key=str)
+    assert paragraph_sketch.with_next_text(table.limit(0)).count() == 0
+
+
 def test_line_quality(spark, docs, none):
     draw = random.Random(4)
     good = "\n".join(sentence(draw, 9) for _ in range(12))
