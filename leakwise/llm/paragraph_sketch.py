@@ -152,18 +152,16 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     """doc_id, text and next_text, that of the next smaller doc_id; after the smallest comes the largest.
 
     Null texts become empty. A row without a doc_id has an empty next text. Of several rows with the
-    next doc_id, the greatest text counts. Texts are shuffled once, into spans of `SPAN` ids; only the
-    text of each span's largest id moves again, to the span that needs it.
+    next doc_id, the greatest text counts. Texts are shuffled into spans of `SPAN` ids. Each task also passes on
+    the text of the largest id that it reads of a span: few texts, if documents are stored by doc_id.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    span = F.floor(F.col("doc_id") / SPAN).alias("span")
-    known = docs.where("doc_id is not null")
-    dealt = known.select("doc_id", "text", span).repartition("span")
+    known = docs.where("doc_id is not null").withColumn("span", F.floor(F.col("doc_id") / SPAN))
     newest = F.max(F.struct("doc_id", "text"))
     smaller = Window.partitionBy("span").orderBy("doc_id").rangeBetween(Window.unboundedPreceding, -1)
-    borders = dealt.groupBy("span").agg(newest.getField("text").alias("border")).join(_readers(known.select(span)), "span")
+    borders = known.groupBy("span").agg(newest.getField("text").alias("border")).join(_readers(known.select("span")), "span")
     borders = borders.select(F.col("reader").alias("span"), "border")
-    found = dealt.withColumn("inside", newest.over(smaller).getField("text")).join(borders, "span", "left")
+    found = known.withColumn("inside", newest.over(smaller).getField("text")).join(borders, "span", "left")
     found = found.select("doc_id", "text", F.coalesce("inside", "border").alias("next_text"))
     return found.unionByName(docs.where("doc_id is null").withColumn("next_text", F.lit("")))
 
