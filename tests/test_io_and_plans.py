@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from leakwise import schema
 from leakwise.operators.ingest import clean_runs
 from leakwise.operators.leakage import with_leakage
-from leakwise.plans import reports
+from leakwise.operators.dimensions import register_star
+from leakwise.plans import reports, runs
 from leakwise.plans.common import leak
 from leakwise.sources.files import read_by_month, read_csv, write_by_month, write_csv
 from leakwise.sources.tables import read_production_runs
@@ -97,3 +98,23 @@ def test_downtime_threshold_lies_in_the_allowed_band(spark, test_data_dir):
     assert len(thresholds) == 1 and lo <= thresholds.pop() <= hi
     assert out.count() == clean_runs(read_production_runs(spark, d)).count()
     assert all(r.is_outlier == (r.downtime_hrs is not None and r.downtime_hrs > r.threshold) for r in rows)
+
+
+def test_saved_cascade_rows_are_read_back(spark):
+    folder = tempfile.mkdtemp(prefix="cascade-")
+    assert runs.read_cascade(spark, f"{folder}/none") is None
+    rows = [(1, 10, 7, "Night", 100.5, 20.25, 120.75, "Breakdown"), (2, 11, None, None, None, 0.0, None, "No Power")]
+    write_csv(spark.createDataFrame(rows, schema.CASCADE), f"{folder}/cascade")
+    saved = runs.read_cascade(spark, f"{folder}/cascade")
+    assert saved.schema == schema.CASCADE
+    assert sorted(tuple(r) for r in saved.collect()) == rows
+
+
+def test_registered_tables_answer_sql(spark):
+    made = spark.createDataFrame([(1, 10), (2, 10), (3, 99)], "run_id long, machine_id long")
+    machines = spark.createDataFrame([(10, "Press")], "machine_id long, machine_type string")
+    register_star({"star_runs": made, "star_machines": machines})
+    found = spark.sql(
+        "SELECT machine_type, count(*) AS n FROM star_runs LEFT JOIN star_machines USING (machine_id) GROUP BY machine_type"
+    )
+    assert {r.machine_type: r.n for r in found.collect()} == {"Press": 2, None: 1}
