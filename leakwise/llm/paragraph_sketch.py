@@ -7,8 +7,9 @@ left then gives it away, taking it out of its other cells may free more, and onc
 empty the difference is known.
 
 One table of 24 cells can give back about 15 digests. When more differ, the digests are dealt into
-a larger table, made of such small tables side by side, and into a four times larger one if that fails
-too. All of it consists of column expressions.
+a larger table, made of such small tables side by side. A small table that can't be emptied, mostly as
+two of its digests share all their cells, is dealt anew into 4 tables, then 16, and so on. All of it
+consists of column expressions.
 """
 
 from __future__ import annotations
@@ -22,7 +23,9 @@ ROWS, ROW_CELLS = 3, 8
 #: Passes over a table; one that is not empty by then counts as failed.
 PASSES = 10
 #: Digests that a small table of a larger one gets on average.
-LOAD = 6
+LOAD = 8
+#: Times that a failed small table is dealt anew, into four times as many tables each time.
+RETRIES = 5
 
 #: Neighbouring ids whose documents are brought together.
 SPAN = 64
@@ -41,11 +44,16 @@ def _cells_of(key: Column) -> Column:
     return bits[0].bitwiseOR(bits[1]).bitwiseOR(bits[2])
 
 
+def _digest(n: Column, key: Column) -> Column:
+    """A digest with its sign, checksum and cells."""
+    return F.struct(n.alias("n"), key.alias("key"), F.hash(key).alias("check"), _cells_of(key).alias("cells"))
+
+
 def paragraph_digests(text: Column) -> Column:
     """Distinct digests of a text's lines, each with its cells and checksum; a line is cut after each sentence."""
     parts = F.filter(F.split(text, r"\n|(?<=[.!?]) "), lambda part: part != "")
     keys = F.array_distinct(F.transform(parts, lambda part: F.xxhash64(part)))
-    return F.transform(keys, lambda key: F.struct(key.alias("key"), F.hash(key).alias("check"), _cells_of(key).alias("cells")))
+    return F.transform(keys, lambda key: _digest(F.lit(1), key))
 
 
 def _cell(n: Column, key: Column, check: Column) -> Column:
@@ -59,7 +67,7 @@ def _in_cell(digests: Column, bit: Column) -> Column:
 def table(digests: Column) -> Column:
     """The cells of a small table with all `digests`."""
     none = _cell(F.lit(0), F.lit(0).cast("long"), F.lit(0))
-    add = lambda sums, one: _cell(sums.n + 1, sums.key.bitwiseXOR(one.key), sums.check.bitwiseXOR(one.check))
+    add = lambda sums, one: _cell(sums.n + one.n, sums.key.bitwiseXOR(one.key), sums.check.bitwiseXOR(one.check))
     return F.transform(F.array(*map(F.lit, BITS)), lambda bit: F.aggregate(_in_cell(digests, bit), none, add))
 
 
@@ -76,15 +84,19 @@ def _let(value: Column, use) -> Column:
 
 def differing(mine: Column, other: Column) -> Column:
     """Number of digests in only one of two tables' sets, or null if they can't be recovered."""
-    left = F.zip_with(
-        mine, other, lambda a, b: _cell(a.n - b.n, a.key.bitwiseXOR(b.key), a.check.bitwiseXOR(b.check))
-    )
+    return recovered(F.zip_with(mine, other, lambda a, b: _cell(a.n - b.n, a.key.bitwiseXOR(b.key), a.check.bitwiseXOR(b.check))))
+
+
+def recovered(left: Column) -> Column:
+    """Number of digests that a difference of tables gives back, or null if it can't be emptied."""
 
     def peel(state: Column, _: Column) -> Column:
         pure = F.array_distinct(F.filter(state.cells, lambda cell: (F.abs(cell.n) == 1) & (cell.check == F.hash(cell.key))))
-        found = F.transform(pure, lambda cell: F.struct(cell.n, cell.key, cell.check, _cells_of(cell.key).alias("cells")))
-        step = lambda out: F.struct(
-            _take_out(state.cells, out).alias("cells"), (state.found + F.size(out)).alias("found"), (F.size(out) == 0).alias("stuck")
+        found = F.transform(pure, lambda cell: _digest(cell.n, cell.key))
+        state_of = lambda cells, n, stuck: F.struct(cells.alias("cells"), n.alias("found"), stuck.alias("stuck"))
+        # The last pass finds nothing and leaves the cells as they are.
+        step = lambda out: F.when(F.size(out) == 0, state_of(state.cells, state.found, F.lit(True))).otherwise(
+            state_of(_take_out(state.cells, out), state.found + F.size(out), F.lit(False))
         )
         return F.when(state.stuck, state).otherwise(_let(found, step))
 
@@ -93,23 +105,35 @@ def differing(mine: Column, other: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(PASSES)), start, peel, lambda state: F.when(is_empty(state), state.found))
 
 
+def _dealt_anew(digests: Column) -> Column:
+    """Number of digests that don't cancel, from ever more small tables and new cells each time."""
+
+    def deal(attempt: Column) -> Column:
+        tables = F.pow(F.lit(4), attempt).cast("int")
+        again = F.transform(digests, lambda one: _digest(one.n, F.xxhash64(one.key, attempt)))
+        own = lambda sets, number: F.filter(sets, lambda one: F.pmod(_shifted(one.key, 44), tables) == number)
+        add = lambda sets: F.aggregate(F.sequence(F.lit(0), tables - 1), F.lit(0), lambda total, i: total + recovered(table(own(sets, i))))
+        return _let(again, add)
+
+    attempts = F.sequence(F.lit(1), F.lit(RETRIES))
+    return F.aggregate(attempts, F.lit(None).cast("int"), lambda done, attempt: F.when(done.isNotNull(), done).otherwise(deal(attempt)))
+
+
 def _differing_in_larger(mine: Column, other: Column, side: Column) -> Column:
-    """As `differing`, with the digests dealt over side * side small tables."""
+    """As `differing`, with the digests dealt over side * side small tables, each of them retried on its own."""
     numbers = F.sequence(F.lit(0), side - 1)
+    own = lambda digests, shift, number: F.filter(digests, lambda one: F.pmod(_shifted(one.key, shift), side) == number)
 
-    def deal(sets: Column, shift: int, number: Column) -> Column:
-        own = lambda digest: F.pmod(_shifted(digest.key, shift), side) == number
-        return F.struct(F.filter(sets.a, own).alias("a"), F.filter(sets.b, own).alias("b"))
-
-    def one(sets: Column) -> Column:
-        few = F.size(sets.a) + F.size(sets.b)
-        return F.when(few == 0, 0).otherwise(differing(table(sets.a), table(sets.b)))
+    def one(digests: Column) -> Column:
+        return F.when(F.size(digests) < 2, F.size(digests)).otherwise(F.coalesce(recovered(table(digests)), _dealt_anew(digests)))
 
-    def row(sets: Column) -> Column:
-        return F.aggregate(numbers, F.lit(0), lambda total, j: total + _let(deal(sets, 44, j), one))
+    def row(digests: Column) -> Column:
+        return F.aggregate(numbers, F.lit(0), lambda total, j: total + _let(own(digests, 44, j), one))
 
-    whole = F.struct(mine.alias("a"), other.alias("b"))
-    return F.aggregate(numbers, F.lit(0), lambda total, i: total + _let(deal(whole, 30, i), row))
+    # Adding the other text's digests with a negative sign subtracts its table.
+    taken = F.transform(other, lambda d: F.struct((-d.n).alias("n"), d.key, d.check, d.cells))
+    deal = lambda digests: F.aggregate(numbers, F.lit(0), lambda total, i: total + _let(own(digests, 30, i), row))
+    return _let(F.concat(mine, taken), deal)
 
 
 def likeness(mine: Column, other: Column, my_table: Column, other_table: Column) -> Column:
@@ -120,8 +144,7 @@ def likeness(mine: Column, other: Column, my_table: Column, other_table: Column)
     differ = F.coalesce(
         F.when(F.abs(F.size(mine) - F.size(other)) <= ROWS * ROW_CELLS, differing(my_table, other_table)),
         _differing_in_larger(mine, other, side),
-        _differing_in_larger(mine, other, 2 * side),
-        # Three tables in a row failed, which next to never happens.
+        # A small table failed six times, which next to never happens.
         exact,
     )
     return F.when(total == 0, 1.0).otherwise(_let(differ, lambda d: (total - d) / (total + d)))
@@ -170,10 +193,12 @@ def compare_versions(pairs: DataFrame, versions: list[str]) -> DataFrame:
     """Fingerprints of `text` and of each text column in `versions`, and how like they are to it.
 
     Adds `fingerprint`, and `<version>_fingerprint` and `<version>_likeness` for each version. The
-    texts themselves are left out of the result.
+    texts themselves are left out of the result, and so are columns of `pairs` with the name of an added
+    one. Null texts count as empty, and repeated rows are kept.
     """
     names = ["text", *versions]
-    rest = [c for c in pairs.columns if c not in names]
+    added = {"fingerprint", *(f"{name}_{kind}" for name in versions for kind in ("fingerprint", "likeness"))}
+    rest = [c for c in pairs.columns if c not in names and c not in added]
     sets = pairs.select(*rest, *(paragraph_digests(F.coalesce(name, F.lit(""))).alias(f"__{name}_set") for name in names))
     tables = sets.withColumns({f"__{name}_table": table(F.col(f"__{name}_set")) for name in names})
     new = [fingerprint(F.col("__text_table")).alias("fingerprint")]

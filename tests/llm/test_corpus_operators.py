@@ -180,6 +180,18 @@ def test_paragraph_likeness_equals_shared_paragraphs(spark):
         assert (r.fingerprint == r.other_fingerprint) == (a == b)
 
 
+def test_paragraph_likeness_of_odd_rows(spark):
+    """A very long text, a repeated row, a null text, an empty table, and a column named as a new one."""
+    long = [f"Line {i} of a very long text" for i in range(6000)]
+    rows = [(1, "\n".join(long), "\n".join(long[2000:] + ["new"] * 5), "old"), (2, None, "", "old"), (3, "a\nb", "b\nc", "old")]
+    table = spark.createDataFrame([*rows, rows[2]], "id long, text string, other string, fingerprint string")
+    compared = paragraph_sketch.compare_versions(table, ["other"])
+    assert compared.columns == ["id", "fingerprint", "other_fingerprint", "other_likeness"]
+    found = sorted((r.id, round(r.other_likeness, 9)) for r in compared.collect())
+    assert found == [(1, round(4000 / 6001, 9)), (2, 1.0), (3, round(1 / 3, 9)), (3, round(1 / 3, 9))]
+    assert paragraph_sketch.compare_versions(table.limit(0), ["other"]).count() == 0
+
+
 def test_next_text_goes_around(spark):
     table = spark.createDataFrame([(5, "five"), (900, "nine"), (-2, None)], "doc_id long, text string").repartition(3)
     found = {r.doc_id: r.next_text for r in paragraph_sketch.with_next_text(table).collect()}
