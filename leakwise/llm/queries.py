@@ -14,7 +14,7 @@ from leakwise.llm.language_model import score_documents
 from leakwise.llm.line_quality import judge_documents
 from leakwise.llm.near_duplicates import near_duplicate_classes
 from leakwise.llm.passage_dedup import drop_repeated_passages
-from leakwise.llm.site_quality import site_quality
+from leakwise.llm.site_quality import host_of, section_of, site_quality, visible_text
 from leakwise.llm.surrogates import replace_personal_data
 
 WORD_GAP = "[\\x20\\x09-\\x0D]+"
@@ -94,6 +94,14 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return site_quality(read_documents(spark, data_dir), labels, F.col("source"), F.col("lang"))
 
 
+def page_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of each web page from its text, its host and its first folder there; labelled documents teach the text model."""
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet").select(F.col("page_id").alias("doc_id"), "url", visible_text(F.col("html")).alias("text"))
+    found = site_quality(pages, labels, host_of(F.col("url")), section_of(F.col("url")), labelled=read_documents(spark, data_dir))
+    return found.withColumnRenamed("doc_id", "page_id")
+
+
 def fingerprint_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SimHash of each document's three-word shingles, and the group of documents within three bits of one another."""
     found = simhash_components.simhash_components(read_documents(spark, data_dir))

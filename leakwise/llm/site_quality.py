@@ -22,6 +22,12 @@ from leakwise.session import checkpoint_root
 
 MEASURES = 8
 
+#: Parts of a page that nobody reads, and tags at which a line ends.
+UNSEEN = r"(?is)<script\b.*?</script\s*>|<style\b.*?</style\s*>|<!--.*?-->"
+LINE_TAGS = r"(?i)</?(?:title|p|div|li|ul|ol|h[1-6]|br|tr|table|nav|header|footer|section|article|body)\b[^>]*>"
+#: Character references and what they stand for; the ampersand comes last, so that none is read twice.
+REFERENCES = {"&nbsp;": " ", "&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&amp;": "&"}
+
 
 def text_measures(texts: Texts) -> np.ndarray:
     """One row of MEASURES numbers per text."""
@@ -37,6 +43,24 @@ def text_measures(texts: Texts) -> np.ndarray:
     return np.stack(columns, 1)
 
 
+def visible_text(html: Column) -> Column:
+    """The text of a web page, a line for each block; null for null."""
+    text = F.regexp_replace(F.regexp_replace(F.regexp_replace(html, UNSEEN, " "), LINE_TAGS, "\n"), r"<[a-zA-Z/!][^>]*>", "")
+    for reference, sign in REFERENCES.items():
+        text = F.replace(text, F.lit(reference), F.lit(sign))
+    return F.trim(F.regexp_replace(text, r"\s*\n\s*", "\n"), F.lit(" \n"))
+
+
+def host_of(url: Column) -> Column:
+    """The host of a web address in lower case, or null if it has none."""
+    return F.lower(F.try_parse_url(url, F.lit("HOST")))
+
+
+def section_of(url: Column) -> Column:
+    """The first folder of a web address's path, such as /news; empty for pages at the top, null for broken addresses."""
+    return F.regexp_extract(F.try_parse_url(url, F.lit("PATH")), r"^(/[^/]+)/", 1)
+
+
 def _fit(rows: np.ndarray, good: np.ndarray, ridge: float = 1.0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Means, scales and weights of a logistic regression, by Newton steps."""
     mean, scale = rows.mean(0), rows.std(0) + 1e-9
@@ -76,11 +100,13 @@ def _strength(groups: DataFrame, prior: Column) -> float:
     return float(np.clip((row["variance"] or 0.0) / between if between else 1e6, 1.0, 1e6))
 
 
-def site_quality(docs: DataFrame, labels: DataFrame, site: Column, section: Column, max_labels: int = 5000, least: float = 0.5) -> DataFrame:
+def site_quality(
+    docs: DataFrame, labels: DataFrame, site: Column, section: Column, max_labels: int = 5000, least: float = 0.5, labelled: DataFrame | None = None
+) -> DataFrame:
     """doc_id, evidence, site_rate, section_rate, score (0 to 1) and kept for each row of `docs`.
 
     `labels` has doc_id and quality (0 or 1); about `max_labels` of them, chosen by doc_id, teach the
-    text model. Rows with a null site or section form a site or section of their own. Null texts
+    text model. They belong to the texts of `labelled` (doc_id, text), or of `docs` if not given. Rows with a null site or section form a site or section of their own. Null texts
     count as empty. Without labels the evidence is 0.5 for all. `kept` is score >= `least`.
     """
     spark = docs.sparkSession
@@ -89,7 +115,8 @@ def site_quality(docs: DataFrame, labels: DataFrame, site: Column, section: Colu
     share = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     sample = labels.where(share * max(labels.count(), 1) < max_labels)
     # The sample is bounded by max_labels.
-    learned = _measured(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("good", "text"), "good double").toPandas()
+    known = docs if labelled is None else labelled
+    learned = _measured(known.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("good", "text"), "good double").toPandas()
     weights = (np.zeros(MEASURES), np.ones(MEASURES), np.zeros(MEASURES + 1))
     if len(learned):
         weights = _fit(np.stack(learned.measures), learned.good.to_numpy())

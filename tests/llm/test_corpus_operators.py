@@ -16,7 +16,7 @@ from leakwise.llm.language_model import score_documents
 from leakwise.llm.line_quality import judge_documents
 from leakwise.llm.near_duplicates import keep_one_of_each, near_duplicate_classes
 from leakwise.llm.passage_dedup import drop_repeated_passages
-from leakwise.llm.site_quality import site_quality
+from leakwise.llm.site_quality import host_of, section_of, site_quality, visible_text
 from leakwise.llm.surrogates import replace_personal_data
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_removed string, offset string, n_entities string"
@@ -325,6 +325,24 @@ def test_site_quality_shrinks_small_sites(spark, none):
     assert site_quality(none, labels, F.col("source"), F.col("lang")).count() == 0
 
 
+def test_pages_are_rated_by_host_and_folder(spark):
+    """Page texts and addresses made up for the test, some of them broken."""
+    good, bad = "The old bridge crosses a quiet river near the market town. " * 3, "x### | y&&& | z$$$ " * 9
+    taught = spark.createDataFrame([(i, good if i % 2 else bad) for i in range(60)], "doc_id long, text string")
+    labels = taught.select("doc_id", (F.col("doc_id") % 2).alias("quality"))
+    urls = ["https://Good.example.org/news/1.html", "https://bad.example.org/ads/1.html", "https://new.example.org/x", "http://[broken", None]
+    pages = [(n * 100 + i, url, f"<script>var t='</p>';</script><p>{bad if n == 1 else good}</p>") for n, url in enumerate(urls) for i in range(40 if n < 2 else 1)]
+    pages = spark.createDataFrame([*pages, (900, urls[0], None)], "doc_id long, url string, html string")
+    url, text = F.col("url"), visible_text(F.col("html"))
+    assert pages.select(text.alias("t")).first().t == good.strip()
+    assert [tuple(r) for r in spark.createDataFrame([(u,) for u in urls], "url string").select(host_of(url), section_of(url)).collect()] == [
+        ("good.example.org", "/news"), ("bad.example.org", "/ads"), ("new.example.org", ""), (None, None), (None, None)
+    ]
+    found = {r.doc_id: r for r in site_quality(pages.withColumn("text", text), labels, host_of(url), section_of(url), labelled=taught).collect()}
+    assert len(found) == 84 and all(found[i].kept for i in (0, 39, 200)) and not any(found[i].kept for i in range(100, 140))
+    assert found[100].site_rate < found[200].site_rate < found[0].site_rate
+
+
 def test_pipeline_keeps_documents_without_labels(spark, docs):
     import corpus_pipeline
 
