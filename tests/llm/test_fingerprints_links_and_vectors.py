@@ -197,3 +197,16 @@ def test_hard_negatives_match_scoring_all(spark, monkeypatch, block):
     got = mine_hard_negatives(vectors, F.col("vec_id") % 5 == 0).collect()
     assert len(got) == len({*map(tuple, got)}) and {*map(tuple, got)} == plain_negatives(rows, 5)
     assert mine_hard_negatives(vectors.limit(0), F.lit(True)).count() == 0
+
+
+def test_anchors_repeated_for_each_part_are_not_joined(spark):
+    """Spark may broadcast one side of a join, and does not foresee how large the repeated anchors are."""
+    import leakwise.llm.hard_negatives as module
+
+    vectors = spark.range(20).selectExpr("id AS vec_id", "id % 2 AS label", "array(double(id)) AS vector", "0L AS window", "-900L AS low", "900L AS high")
+    vectors = vectors.withColumn("windows", F.array(F.struct("window", "low", "high")))
+    found = module._search(vectors, vectors, 20, 20, 1, 3, True)
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+    # The scores of 3 are 3 times the other odd numbers up to 3.
+    assert [(r.other_id, r.score) for r in found.where("anchor_id = 3").orderBy("rank").collect()] == [(1, 3)]
+
