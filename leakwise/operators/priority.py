@@ -22,12 +22,17 @@ of [count of bit-clear runs] x [leakage of bit-set runs], both restricted to the
 A pair may hold a large share of all runs, so it is numbered in two steps. The range of run_id is
 cut into `ID_SPANS` equal spans. Runs are first numbered inside their pair and span, which takes one
 shuffle of the runs, and summed to one row per (pair, span, day). Those rows go to their pair in a
-second shuffle, where the spans are numbered in turn. Rows are multiplied by bit level only after a
-shuffle, in the task that sums them, and by no more levels than the pair's own runs need.
+second shuffle, where the spans are numbered in turn. Tasks sort their rows and pass through them group
+by group, one bit level at a time, so they never hold a row once per level.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,6 +43,8 @@ PAIR = ("machine_id", "product_id")
 #: Equal parts of the range of run_id. One pair has at most so many rows a day in the second step,
 #: and in the first a task gets at most one part's runs of a pair at a time.
 ID_SPANS = 4096
+#: Rows that a task sums at once, unless one group has more.
+ROWS_AT_ONCE = 100_000
 _UNBOUNDED = Window.unboundedPreceding
 
 
@@ -49,6 +56,55 @@ def _id_bounds(runs: DataFrame, floor: Column | None, ceiling: Column | None):
     return floor, ceiling
 
 
+def _products(part: np.ndarray, order: np.ndarray, taken: np.ndarray, sy: np.ndarray) -> np.ndarray:
+    """Per row, its products with the rows above it that are in the same part.
+
+    A product is the `taken` of the row that is earlier in `order` times the `sy` of the later one. Rows
+    that are equal in `order` have none. `part` gives the first row of each row's part; parts are contiguous.
+    """
+    by_order = np.lexsort((order, part))
+    ranked, parts = order[by_order], part[by_order]
+    steps = np.cumsum(np.append(0, ranked[1:] != ranked[:-1]))
+    place = np.empty(len(part), np.int64)
+    place[by_order] = steps - steps[parts]
+    starts = np.flatnonzero(part == np.arange(len(part)))
+    last = np.repeat(np.maximum.reduceat(place, starts), np.diff(np.append(starts, len(part))))
+
+    products, bit, rows = np.zeros(len(part)), 0, np.flatnonzero(last)
+    while len(rows):
+        later = (place[rows] >> bit) & 1 == 1
+        # No part has more blocks than rows, so these numbers are unique.
+        block = part[rows] + (place[rows] >> (bit + 1))
+        sides = pd.DataFrame({"taken": np.where(later, 0, taken[rows]), "sy": np.where(later, sy[rows], 0.0)})
+        above = sides.groupby(block).cumsum()
+        products[rows] += np.where(later, sy[rows] * above["taken"], taken[rows] * above["sy"])
+        bit += 1
+        rows = rows[last[rows] >> bit > 0]
+    return products
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch], group: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Sorted rows in tables that hold whole groups, with a flag at the first row of each group."""
+    held, n_held = [], 0
+
+    def firsts(table: pa.Table) -> np.ndarray:
+        keys = [table.column(c).to_numpy() for c in group]
+        return np.append(True, np.any([k[1:] != k[:-1] for k in keys], axis=0))
+
+    for batch in batches:
+        held, n_held = [*held, batch], n_held + len(batch)
+        if n_held >= ROWS_AT_ONCE and len(batch):
+            table = pa.Table.from_batches(held)
+            first = firsts(table)
+            end = int(np.flatnonzero(first)[-1])
+            if end:
+                yield table.slice(0, end), first[:end]
+            held, n_held = table.slice(end).to_batches(), 0
+    if sum(map(len, held)):
+        table = pa.Table.from_batches(held)
+        yield table, firsts(table)
+
+
 def _sum_ordered(rows: DataFrame, group: list[str], order: str, mode: str) -> DataFrame:
     """Sum `rows` to one per (group, day), adding to `dt` the products of rows in different places.
 
@@ -58,32 +114,23 @@ def _sum_ordered(rows: DataFrame, group: list[str], order: str, mode: str) -> Da
     one's `sy`. In lookahead mode it counts for the older of the two days; in trailing mode only
     products within a day are added, as whole days are put in order afterwards.
     """
-    inside = Window.partitionBy(*group)
-    placed = rows.withColumn("_place", F.dense_rank().over(inside.orderBy(order)) - 1)
-    placed = placed.withColumn("_levels", F.length(F.bin(F.max("_place").over(inside))))
-    placed = placed.withColumn("_bit", F.explode(F.sequence(F.lit(0), F.col("_levels") - 1)))
-    later = F.expr("((_place >> _bit) & 1) = 1")
-    # Every row has a bit 0, so the plain sums are taken there.
-    once = [F.sum(F.when(F.col("_bit") == 0, F.col(c))).alias(c) for c in ("n_all", "n_day", "sy", "dt")]
-    blocks = placed.groupBy(*group, "_bit", F.expr("_place >> (_bit + 1)").alias("_block"), "day").agg(
-        F.sum(F.when(later, 0).otherwise(F.col("taken"))).alias("c0"),
-        F.sum(F.when(later, F.col("sy")).otherwise(0.0)).alias("s1"),
-        *once,
-    )
-    if mode == "lookahead":
-        # Newest day first: running sums give the earlier runs on or after each day and the later
-        # runs' leakage strictly after it.
-        newest = Window.partitionBy(*group, "_bit", "_block").orderBy(F.desc("day"))
-        c0_ge = F.sum("c0").over(newest.rowsBetween(_UNBOUNDED, 0))
-        s1_gt = F.coalesce(F.sum("s1").over(newest.rowsBetween(_UNBOUNDED, -1)), F.lit(0.0))
-        products = F.col("s1") * c0_ge + F.col("c0") * s1_gt
-    else:
-        products = F.col("c0") * F.col("s1")
-    summed = blocks.withColumn("_products", products).groupBy(*group, "day")
-    return summed.agg(
-        *(F.sum(c).alias(c) for c in ("n_all", "n_day", "sy")),
-        (F.sum("_products") + F.sum("dt")).alias("dt"),
-    )
+    sums = ["n_all", "n_day", "sy", "dt"]
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, first in _whole_groups(batches, group):
+            day, places, taken, sy = (table.column(c).to_numpy() for c in ("day", order, "taken", "sy"))
+            new_day = first | np.append(True, day[1:] != day[:-1])
+            part = np.maximum.accumulate(np.where(first if mode == "lookahead" else new_day, np.arange(len(day)), 0))
+            values = {c: table.column(c).to_numpy() for c in sums}
+            values["dt"] = values["dt"] + _products(part, places, taken, sy)
+            at = np.flatnonzero(new_day)
+            columns = [table.column(c).to_numpy()[at] for c in (*group, "day")]
+            columns += [np.add.reduceat(values[c], at) for c in sums]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [*group, "day", *sums])
+
+    # Newest day first, so that of two runs the one on the older day finds the other above it.
+    ready = rows.repartition(*group).sortWithinPartitions(*group, F.desc("day"), order)
+    return ready.mapInArrow(add_up, rows.select(*group, "day", *sums).schema)
 
 
 def _day_sums(runs: DataFrame, floor: Column, ceiling: Column, mode: str) -> DataFrame:
@@ -91,7 +138,7 @@ def _day_sums(runs: DataFrame, floor: Column, ceiling: Column, mode: str) -> Dat
     taken = F.col("n_all") if mode == "lookahead" else F.col("n_day")
     leak = nan_to_null(F.col("total_leakage"))
     width = F.floor((ceiling - floor) / ID_SPANS) + 1
-    rows = runs.select(
+    rows = runs.dropna(subset=[*PAIR, "run_id", "date"]).select(
         *PAIR,
         "run_id",
         F.unix_date("date").alias("day"),
@@ -119,8 +166,8 @@ def trend_stats(
 ) -> DataFrame:
     """One row per (machine_id, product_id, day): trend_n, trend_slope and pair_runs.
 
-    `runs` needs run_id, machine_id, product_id, date and total_leakage. `day` is
-    `unix_date(date)`. `id_floor` / `id_ceiling` may bound run_id from outside (for example from
+    `runs` needs run_id, machine_id, product_id, date and total_leakage; rows that lack one of the first
+    four are left out. `day` is `unix_date(date)`. `id_floor` / `id_ceiling` may bound run_id from outside (for example from
     the raw log, which is cheaper than re-deriving the input); by default they are scalar
     subqueries over `runs`.
     """

@@ -6,6 +6,7 @@ import datetime as dt
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -85,6 +86,23 @@ def test_trend_does_not_depend_on_partitioning(spark):
             assert x.trend_slope == pytest.approx(y.trend_slope, rel=1e-9, abs=1e-9)
 
 
+@pytest.mark.parametrize("mode", ["lookahead", "trailing"])
+def test_trend_does_not_multiply_rows(spark, mode):
+    """A row per run and bit level would fill a task's memory in a large log."""
+    df = spark.createDataFrame(random_runs(3), "run_id long, machine_id long, product_id long, date date, total_leakage double")
+    assert "Generate" not in trend_stats(df, mode=mode)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_sorted_rows_are_cut_between_groups(monkeypatch):
+    monkeypatch.setattr(priority, "ROWS_AT_ONCE", 4)
+    keys = [1, 1, 2, 2, 2, 2, 2, 2, 2, 3, 4, 4]
+    table = pa.table({"a": [7] * len(keys), "b": keys})
+    cut = [(t.column("b").to_pylist(), first.tolist()) for t, first in priority._whole_groups(iter(table.to_batches(3)), ["a", "b"])]
+    assert sum((rows for rows, _ in cut), []) == keys and len(cut) > 1
+    assert all(first == [k not in rows[:i] for i, k in enumerate(rows)] for rows, first in cut)
+    assert not any(set(rows) & set(others) for (rows, _), (others, _) in zip(cut, cut[1:]))
+
+
 def test_average_rank_matches_pandas_with_many_ties(spark):
     rng = np.random.default_rng(7)
     values = rng.integers(0, 300, 2000).astype(float)
