@@ -146,6 +146,15 @@ def test_packing_holds_every_token_once(docs, rows, none):
     assert packing.pack(packing.token_pieces(none, tokenizer("byte_bpe_50k.json"))).count() == 0
 
 
+def test_packing_sorts_no_ids(spark):
+    """Most pieces may have one length, so sorting their ids with them would fill a task's memory."""
+    pieces = spark.createDataFrame([(i, 0, 3, b"abc") for i in range(9)], "doc_id long, start long, length long, ids binary")
+    plan = packing.pack(pieces, 6)._jdf.queryExecution()
+    plan = spark._jvm.org.apache.spark.sql.api.python.PythonSQLUtils.explainString(plan, "formatted")
+    sorted_columns = re.findall(r"\) (?:Sort|Window)\b.*\nInput \[\d+\]: (.*)", plan)
+    assert sorted_columns and not any("ids#" in columns for columns in sorted_columns)
+
+
 def test_sentencepiece_round_trip_is_exact(docs, rows, none):
     model = tokenizer("piece_bpe_32k.model")
     decoded = sentencepiece_codec.decode(sentencepiece_codec.encode(docs, model), model).collect()
